@@ -24,8 +24,7 @@ BUCKET_DELIVERED = "Delivered"
 # Label of couriers without a location in the assignment report.
 HOME_LABEL = "Egg Factory"
 
-# Event times travel as text in this form, always UTC.
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+# Event times travel as text 'yyyy-MM-dd HH:mm:ss.SSS', always UTC.
 _EVENT_TIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,3})?$"
 
 # White space as Java sees it plus Unicode's White_Space property, so that tabs,
@@ -96,8 +95,22 @@ def parse_event_time(text: Column | str) -> Column:
 def format_event_time(ts: Column | str) -> Column:
     """Render a timestamp as 'yyyy-MM-dd HH:mm:ss.SSS' in UTC, whatever the
     session time zone."""
-    wall_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall_utc, EVENT_TIME_FORMAT)
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    # Fields of a TIMESTAMP_NTZ need no zone, unlike date_format, which would
+    # shift wall times that fall into a daylight-saving gap of the session zone.
+    seconds = F.date_part(F.lit("SECOND"), wall)
+    millis = F.floor((seconds - F.floor(seconds)) * 1000)
+    text = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d.%03d",
+        F.year(wall),
+        F.month(wall),
+        F.dayofmonth(wall),
+        F.hour(wall),
+        F.minute(wall),
+        F.floor(seconds).cast("int"),
+        millis.cast("int"),
+    )
+    return F.when(wall.isNotNull(), text)
 
 
 def plus_millis(ts: Column | str, millis: Column | int) -> Column:

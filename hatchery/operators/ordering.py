@@ -11,9 +11,8 @@ operators here avoid that:
   with ``lead``/``lag`` and, at range edges, from the first or last row of the
   adjacent range, again a table with one row per range.
 * ``clamped_running_sum`` and ``running_max_before`` are prefix scans cut into
-  fixed ranges of the log position: each range is scanned in its own task and
-  the per-range summaries, a table far smaller than the log, are combined in a
-  second pass.
+  range buckets: each bucket is scanned in its own task and the per-bucket
+  summaries, a table far smaller than the log, are combined in a second pass.
 """
 
 from __future__ import annotations
@@ -26,10 +25,6 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from hatchery.session import default_partitions
 
-# Rows per range of the log position in the chunked prefix scans.
-DEFAULT_CHUNK = 1 << 16
-
-
 def _sort_keys(df: DataFrame, order: Sequence[str]) -> list[Column]:
     """Order-preserving plain values for the sort columns: timestamps become
     microseconds since the epoch, so boundaries travel as exact literals."""
@@ -183,38 +178,37 @@ def attach_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], co
     return attach_neighbour(df, keys, order, columns, prefix, -1)
 
 
-def _chunked(df: DataFrame, position: str, chunk: int) -> DataFrame:
-    return df.withColumn("__chunk", F.floor(F.col(position) / F.lit(chunk)))
-
-
 def clamped_running_sum(
     df: DataFrame,
     keys: Sequence[str],
     position: str,
     delta: str,
     name: str,
-    chunk: int = DEFAULT_CHUNK,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Per key, in ``position`` order, a running sum of ``delta`` that never goes below 0.
 
     With S the plain running sum, the clamped value is S - min(0, min of S so
-    far); both parts are prefix scans.  ``position`` must be unique within a key.
+    far); both parts are prefix scans.  Rows are cut into range buckets of
+    (key, position), each scanned in its own task; one summary row per
+    (key, bucket) carries the offset and running minimum between buckets.
+    ``position`` must be unique within a key.
     """
     keys = list(keys)
-    c = _chunked(df, position, chunk)
-    in_chunk = Window.partitionBy(*keys, "__chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    c = range_buckets(df, [*keys, position], buckets)
+    in_chunk = Window.partitionBy(*keys, "__bucket").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     local = c.withColumn("__s", F.sum(delta).over(in_chunk).cast("long"))
     local = local.withColumn("__m", F.min("__s").over(in_chunk))
-    summary = local.groupBy(*keys, "__chunk").agg(
+    summary = local.groupBy(*keys, "__bucket").agg(
         F.sum(delta).cast("long").alias("__total"), F.min("__s").alias("__cmin")
     )
-    earlier = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("__offset", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).cast("long"))
     summary = summary.withColumn("__prior_min", F.min(F.col("__offset") + F.col("__cmin")).over(earlier))
-    joined = local.join(summary.select(*keys, "__chunk", "__offset", "__prior_min"), [*keys, "__chunk"])
+    joined = local.join(summary.select(*keys, "__bucket", "__offset", "__prior_min"), [*keys, "__bucket"])
     s = F.col("__offset") + F.col("__s")
     m = F.least(F.coalesce(F.col("__prior_min"), F.lit(0)), F.col("__offset") + F.col("__m"), F.lit(0))
-    return joined.withColumn(name, (s - m).cast("long")).drop("__chunk", "__s", "__m", "__offset", "__prior_min")
+    return joined.withColumn(name, (s - m).cast("long")).drop("__bucket", "__s", "__m", "__offset", "__prior_min")
 
 
 def clamped_final_sum(
@@ -223,21 +217,21 @@ def clamped_final_sum(
     position: str,
     delta: str,
     name: str,
-    chunk: int = DEFAULT_CHUNK,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per key: the last value of ``clamped_running_sum``."""
     keys = list(keys)
-    c = _chunked(df, position, chunk)
-    in_chunk = Window.partitionBy(*keys, "__chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    c = range_buckets(df, [*keys, position], buckets)
+    in_chunk = Window.partitionBy(*keys, "__bucket").orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     local = c.withColumn("__s", F.sum(delta).over(in_chunk).cast("long"))
-    summary = local.groupBy(*keys, "__chunk").agg(
+    summary = local.groupBy(*keys, "__bucket").agg(
         F.sum(delta).cast("long").alias("__total"), F.min("__s").alias("__cmin")
     )
-    upto = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
     summary = summary.withColumn("__end", F.sum("__total").over(upto).cast("long"))
     summary = summary.withColumn("__low", F.col("__end") - F.col("__total") + F.col("__cmin"))
     final = summary.groupBy(*keys).agg(
-        F.max_by("__end", "__chunk").alias("__s"), F.min("__low").alias("__m")
+        F.max_by("__end", "__bucket").alias("__s"), F.min("__low").alias("__m")
     )
     return final.select(*keys, (F.col("__s") - F.least(F.col("__m"), F.lit(0))).cast("long").alias(name))
 
@@ -247,15 +241,15 @@ def running_max_before(
     position: str,
     value: str,
     name: str,
-    chunk: int = DEFAULT_CHUNK,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add the largest ``value`` among rows with a smaller ``position`` (null for the first)."""
-    c = _chunked(df, position, chunk)
-    before = Window.partitionBy("__chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    c = range_buckets(df, [position], buckets)
+    before = Window.partitionBy("__bucket").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     local = c.withColumn("__local", F.max(value).over(before))
-    summary = c.groupBy("__chunk").agg(F.max(value).alias("__cmax"))
-    # One row per range of positions: a small table, scanned in one task.
-    earlier = Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select("__chunk", F.max("__cmax").over(earlier).alias("__prior"))
-    joined = local.join(summary, "__chunk")
-    return joined.withColumn(name, F.greatest(F.col("__prior"), F.col("__local"))).drop("__chunk", "__local", "__prior")
+    summary = c.groupBy("__bucket").agg(F.max(value).alias("__cmax"))
+    # One row per bucket: a bounded table, scanned in one task and broadcast.
+    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select("__bucket", F.max("__cmax").over(earlier).alias("__prior"))
+    joined = local.join(F.broadcast(summary), "__bucket")
+    return joined.withColumn(name, F.greatest(F.col("__prior"), F.col("__local"))).drop("__bucket", "__local", "__prior")
