@@ -49,6 +49,16 @@ ROUTE_LOG = StructType(
     ]
 )
 
+# The current route table: one row per location with a live route.
+CURRENT_ROUTE = StructType(
+    [
+        StructField("location", StringType()),
+        StructField("route", ArrayType(StringType())),
+        StructField("route_length", IntegerType()),
+        StructField("seq", LongType()),
+    ]
+)
+
 # Keyed JSON records of all topics, as a broker would hand them out.
 RAW_RECORDS = StructType(
     [

@@ -1,0 +1,150 @@
+"""Keyed state functions for ``applyInPandasWithState``.
+
+They run on executors, one key's new rows at a time, vectorised with pandas.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+# label_changes: one entity's (seq, label, counted) rows -> signed count changes.
+LABEL_STATE = "last_seq long, label string, counted boolean"
+LABEL_CHANGES = "label string, delta int, seq long"
+
+
+def label_changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Signed changes of an entity's counted label as its records arrive.
+
+    The state holds the entity's highest seq and its label; records at or
+    below that seq (replays) change nothing.  When the label or whether it
+    counts changes, emit -1 for the old label and +1 for the new one.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        last_seq, label, counted = state.get
+    else:
+        last_seq, label, counted = None, None, False
+    if last_seq is not None:
+        rows = rows[rows["seq"] > last_seq]
+    if rows.empty:
+        yield pd.DataFrame({"label": [], "delta": [], "seq": []}).astype({"delta": "int32", "seq": "int64"})
+        return
+    rows = rows.sort_values("seq", kind="stable")
+    labels = rows["label"].astype(object).where(rows["counted"].astype(bool), None).tolist()
+    flags = rows["counted"].astype(bool).tolist()
+    seqs = rows["seq"].astype("int64").tolist()
+    prev_label, prev_counted = label, bool(counted)
+    out_label, out_delta, out_seq = [], [], []
+    for lab, cnt, s in zip(labels, flags, seqs):
+        if cnt != prev_counted or (cnt and lab != prev_label):
+            if prev_counted:
+                out_label.append(prev_label)
+                out_delta.append(-1)
+                out_seq.append(s)
+            if cnt:
+                out_label.append(lab)
+                out_delta.append(1)
+                out_seq.append(s)
+        prev_label, prev_counted = lab, cnt
+    state.update((seqs[-1], prev_label, prev_counted))
+    yield pd.DataFrame(
+        {"label": out_label, "delta": np.array(out_delta, dtype="int32"), "seq": np.array(out_seq, dtype="int64")}
+    )
+
+
+# match_latest: one order's non-middle rows in event-time order -> report changes.
+MATCH_STATE = (
+    "t array<long>, seq array<long>, is_start array<boolean>, is_end array<boolean>, loc array<string>, "
+    "final_end_t long, final_end_seq long, final_start_t long, final_loc string, "
+    "sent_end_t long, sent_end_seq long, sent boolean"
+)
+MATCH_CHANGES = (
+    "order_id string, kind string, location string, duration_seconds long, end_t long, end_seq long, late_rows long"
+)
+
+
+def _best_pair(t, seq, is_start, is_end, loc, within_us):
+    """The latest (end_t, end_seq, start_t, loc) among adjacent start->end pairs."""
+    best = None
+    for i in range(len(t) - 1):
+        if is_start[i] and is_end[i + 1] and t[i + 1] < t[i] + within_us:
+            cand = (t[i + 1], seq[i + 1], t[i], loc[i + 1])
+            if best is None or cand[:2] > best[:2]:
+                best = cand
+    return best
+
+
+def make_match_latest(within_us: int):
+    """State function keeping each order's latest start->end match.
+
+    Rows behind the watermark are dropped and counted.  Rows before the
+    watermark are settled: matches among them are final and folded into one
+    remembered match, and all but the last settled row are forgotten.  The
+    function emits an upsert whenever the order's latest match changes and a
+    delete when a newly arrived row breaks the match it reported before.
+    State is removed once the watermark passes the last row by ``within``.
+    """
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame({"order_id": [], "kind": [], "location": [], "duration_seconds": [], "end_t": [], "end_seq": [], "late_rows": []}).astype(
+                {"duration_seconds": "Int64", "end_t": "Int64", "end_seq": "Int64", "late_rows": "int64"}
+            )
+            return
+        new = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            (t, seq, st, en, loc, f_end_t, f_end_seq, f_start_t, f_loc, s_end_t, s_end_seq, sent) = state.get
+            t, seq, st, en, loc = list(t), list(seq), list(st), list(en), list(loc)
+        else:
+            t, seq, st, en, loc = [], [], [], [], []
+            f_end_t = f_end_seq = f_start_t = f_loc = s_end_t = s_end_seq = None
+            sent = False
+        late = new["t"] < wm_us if wm_us > 0 else pd.Series(False, index=new.index)
+        n_late = int(late.sum())
+        fresh = new[~late]
+        t += fresh["t"].astype("int64").tolist()
+        seq += fresh["seq"].astype("int64").tolist()
+        st += fresh["is_start"].astype(bool).tolist()
+        en += fresh["is_end"].astype(bool).tolist()
+        loc += fresh["location"].astype(object).tolist()
+        order = sorted(range(len(t)), key=lambda i: (t[i], seq[i]))
+        t, seq, st, en, loc = ([xs[i] for i in order] for xs in (t, seq, st, en, loc))
+        best = _best_pair(t, seq, st, en, loc, within_us)
+        if f_end_t is not None and (best is None or (f_end_t, f_end_seq) > best[:2]):
+            best = (f_end_t, f_end_seq, f_start_t, f_loc)
+        out = []
+        if best is not None and (not sent or (s_end_t, s_end_seq) != best[:2]):
+            out.append(("upsert", best[3], (best[0] - best[2]) // 1_000_000, best[0], best[1], n_late))
+            sent, s_end_t, s_end_seq = True, best[0], best[1]
+        elif best is None and sent:
+            out.append(("delete", None, None, None, None, n_late))
+            sent, s_end_t, s_end_seq = False, None, None
+        elif n_late:
+            out.append(("late", None, None, None, None, n_late))
+        settled = [i for i in range(len(t)) if t[i] < wm_us]
+        if len(settled) > 1:
+            cut = settled[-1]
+            final = _best_pair(t[: cut + 1], seq[: cut + 1], st[: cut + 1], en[: cut + 1], loc[: cut + 1], within_us)
+            if final is not None and (f_end_t is None or final[:2] > (f_end_t, f_end_seq)):
+                f_end_t, f_end_seq, f_start_t, f_loc = final
+            t, seq, st, en, loc = t[cut:], seq[cut:], st[cut:], en[cut:], loc[cut:]
+        expiry_ms = int((max(t) + within_us) // 1000) + 1 if t else 0
+        if t and expiry_ms > wm_us // 1000:
+            state.update((t, seq, st, en, loc, f_end_t, f_end_seq, f_start_t, f_loc, s_end_t, s_end_seq, sent))
+            state.setTimeoutTimestamp(expiry_ms)
+        else:
+            # Every row is settled and no later row can complete a match.
+            state.remove()
+        cols = ["kind", "location", "duration_seconds", "end_t", "end_seq", "late_rows"]
+        frame = pd.DataFrame(out, columns=cols)
+        frame.insert(0, "order_id", key[0])
+        yield frame.astype(
+            {"duration_seconds": "Int64", "end_t": "Int64", "end_seq": "Int64", "late_rows": "int64"}
+        )
+
+    return fn
