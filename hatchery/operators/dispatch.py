@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from hatchery.functions import DELIVERED, EGG_IS_READY, SHIPPED, is_blank, plus_millis, plus_seconds
 from hatchery.operators.ordering import clamped_final_sum, clamped_running_sum, global_position
+from hatchery.session import materialize
 
 NO_ROUTE = "no_route"
 AT_CAPACITY = "at_capacity"
@@ -141,8 +142,11 @@ def dispatch_round(
     location, event_time; ``load``: location, load before the round.
     """
     routed = attach_route(ready, routes)
-    admitted = admit(routed, load, max_load)
-    paired = pair_couriers(admitted, free_couriers(current_couriers))
+    # The gate's and the pool's results each feed several passes of the
+    # pairing; computing them once keeps the log scans from repeating.
+    admitted = materialize(admit(routed, load, max_load))
+    free = materialize(free_couriers(current_couriers).select("courier", "event_time"))
+    paired = materialize(pair_couriers(admitted, free))
     shipped = shipped_records(paired)
     allocations = paired.select(
         F.col("courier_name").alias("courier"), "location", F.col("courier_event_time").alias("event_time")

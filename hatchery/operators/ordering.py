@@ -25,6 +25,10 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from hatchery.session import default_partitions
 
+# Inputs up to this many rows are ordered in a single bucket.
+SINGLE_BUCKET_ROWS = 50_000
+
+
 def _sort_keys(df: DataFrame, order: Sequence[str]) -> list[Column]:
     """Order-preserving plain values for the sort columns: timestamps become
     microseconds since the epoch, so boundaries travel as exact literals."""
@@ -86,6 +90,9 @@ def range_buckets(
     names = [f"__k{i}" for i in range(len(order))]
     bounds: list[tuple] = []
     total = keyed.count() if n > 1 else 0
+    if total <= SINGLE_BUCKET_ROWS:
+        # Few enough rows for one task: no sample needed.
+        total = 0
     if total > 0:
         fraction = min(1.0, oversample * n / total)
         sample = keyed.sample(False, fraction, seed=7).orderBy(*[F.col(c).asc_nulls_first() for c in names]).collect()

@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -59,3 +59,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several outputs or passes, so
+    the work behind it is not repeated, and a lost executor recomputes
+    nothing upstream of it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
