@@ -1,0 +1,153 @@
+"""Dispatch over time: successive rounds that carry their state.
+
+``dispatch_step`` folds one slice of the three logs into the state of the
+previous round and runs a round:
+
+* route and courier records of the slice update the dimensions (latest by
+  seq; a null route deletes the location's route);
+* couriers this job allocated are released once ``hold_seconds`` have passed
+  since their allocation;
+* Delivered records of the slice lower their location's load (never below 0);
+* EggIsReady records of the slice join the orders still pending;
+* the round ships what it can and everything else stays pending.
+
+Each step writes its state tables (pending, load, couriers, routes) and its
+outputs (shipped, allocations) under its round number and the next step reads them
+back, so lineage never grows with the number of rounds and a retried step
+rewrites the same folder.  The log's own Shipped records are not read: the
+rounds produce the shipments.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hatchery import schemas
+from hatchery.functions import DELIVERED, EGG_IS_READY, plus_seconds
+from hatchery.operators import dispatch as ops
+from hatchery.operators.latest import latest_by_key
+from hatchery.session import run_dir
+from hatchery.sources import tables
+
+PENDING = "order_id string, location string, event_time timestamp, seq long"
+LOAD = "location string, load long"
+COURIERS = "courier string, location string, event_time timestamp, seq long, allocated_at timestamp"
+SHIPPED = "order_id string, location string, event_time timestamp, status string, courier array<string>, distance int"
+ALLOCATIONS = "courier string, location string, event_time timestamp"
+STATE = {"pending": PENDING, "load": LOAD, "couriers": COURIERS, "routes": schemas.CURRENT_ROUTE}
+
+
+def _path(root: str, name: str, round_id: int) -> str:
+    return f"{root}/{name}/round={round_id}"
+
+
+def dispatch_step(
+    spark: SparkSession,
+    root: str,
+    round_id: int,
+    prev_round: int | None,
+    orders: DataFrame,
+    couriers: DataFrame,
+    routes: DataFrame,
+    now: Column,
+    max_load: int = 2,
+    hold_seconds: int = 8,
+) -> None:
+    """Run round ``round_id`` on top of the state of ``prev_round`` (None:
+    empty) and write state and outputs to ``<root>/<table>/round=<id>``.
+    ``orders``, ``couriers`` and ``routes`` are this slice's log records."""
+
+    def _read(name: str, schema) -> DataFrame:
+        if prev_round is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(_path(root, name, prev_round))
+
+    def _write(df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").parquet(_path(root, name, round_id))
+
+    route_log = _read("routes", schemas.CURRENT_ROUTE).select("location", "seq", "route")
+    route_log = route_log.unionByName(routes.select("location", "seq", "route"))
+    current_routes = latest_by_key(route_log, ["location"], deleted=F.col("route").isNull()).withColumn(
+        "route_length", F.size("route").cast("int")
+    )
+
+    known = _read("couriers", COURIERS)
+    arrivals = couriers.select(
+        "courier", "location", "event_time", "seq", F.lit(None).cast("timestamp").alias("allocated_at")
+    )
+    courier_state = latest_by_key(known.unionByName(arrivals), ["courier"])
+    due = F.col("allocated_at").isNotNull() & (plus_seconds("allocated_at", hold_seconds) <= now)
+    courier_state = courier_state.withColumn("location", F.when(due, F.lit("")).otherwise(F.col("location"))).withColumn(
+        "allocated_at", F.when(due, F.lit(None).cast("timestamp")).otherwise(F.col("allocated_at"))
+    )
+
+    delivered = orders.filter(F.col("status") == DELIVERED).groupBy("location").agg(F.count(F.lit(1)).alias("__n"))
+    load = (
+        _read("load", LOAD)
+        .join(delivered, "location", "full")
+        .select("location", F.greatest(F.coalesce("load", F.lit(0)) - F.coalesce("__n", F.lit(0)), F.lit(0)).alias("load"))
+        .filter(F.col("load") > 0)
+    )
+
+    pending = _read("pending", PENDING)
+    new_ready = latest_by_key(
+        orders.filter(F.col("status") == EGG_IS_READY).select("order_id", "seq", "location", "event_time"), ["order_id"]
+    )
+    ready = pending.unionByName(new_ready.join(pending.select("order_id"), "order_id", "left_anti").select(*pending.columns))
+
+    rnd = ops.dispatch_round(ready, current_routes, courier_state, load, max_load)
+    allocated = rnd.allocations.select("courier", F.lit(True).alias("__alloc"))
+    couriers_after = rnd.couriers.join(allocated, "courier", "left").withColumn(
+        "allocated_at", F.when(F.col("__alloc"), now.cast("timestamp")).otherwise(F.col("allocated_at"))
+    ).drop("__alloc")
+    still_pending = ready.join(rnd.pending.select("order_id"), "order_id", "left_semi")
+
+    _write(rnd.shipped, "shipped")
+    _write(rnd.allocations, "allocations")
+    _write(still_pending.select(*[c.split()[0] for c in PENDING.split(", ")]), "pending")
+    _write(rnd.load, "load")
+    _write(couriers_after.select("courier", "location", "event_time", "seq", "allocated_at"), "couriers")
+    _write(current_routes.select("location", "route", "route_length", "seq"), "routes")
+
+
+def round_boundaries(log: DataFrame, arrival: str, rounds: int) -> list[dt.datetime]:
+    """Arrival-time cut points splitting the log into ``rounds`` slices of
+    about equal size (from a bounded quantile sketch)."""
+    micros = log.select(F.unix_micros(arrival).alias("__us")).filter(F.col("__us").isNotNull())
+    qs = micros.approxQuantile("__us", [i / rounds for i in range(1, rounds)], 0.001)
+    top = micros.agg(F.max("__us")).first()[0]
+    cuts = sorted(set(int(q) for q in qs)) + ([int(top)] if top is not None else [])
+    return [dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=c) for c in cuts]
+
+
+def dispatch_replay(
+    spark: SparkSession,
+    base_dir: str,
+    rounds: int = 8,
+    max_load: int = 2,
+    hold_seconds: int = 8,
+    target: str | None = None,
+) -> DataFrame:
+    """Replay the logs as ``rounds`` successive dispatch rounds, sliced by
+    arrival time, and return every round's Shipped records with its round."""
+    target = target or run_dir(spark, "dispatch_replay")
+    order_log = tables.order_log(spark, base_dir).select("order_id", "seq", "location", "event_time", "status", "ingest_time")
+    courier_log = tables.courier_log(spark, base_dir)
+    route_log = tables.route_log(spark, base_dir)
+    cuts = round_boundaries(order_log, "ingest_time", rounds)
+    prev, lower = None, None
+    for r, upper in enumerate(cuts):
+        def slice_of(df):
+            upto = F.col("ingest_time") <= F.lit(upper).cast("timestamp")
+            return df.filter(upto if lower is None else upto & (F.col("ingest_time") > F.lit(lower).cast("timestamp")))
+
+        dispatch_step(
+            spark, target, r, prev, slice_of(order_log), slice_of(courier_log), slice_of(route_log),
+            F.lit(upper).cast("timestamp"), max_load, hold_seconds,
+        )
+        prev, lower = r, upper
+    shipped = spark.read.schema(SHIPPED + ", round int").parquet(f"{target}/shipped")
+    return shipped.select("round", *[c.split()[0] for c in SHIPPED.split(", ")])

@@ -221,3 +221,52 @@ def quarantined(spark: SparkSession, target: str) -> DataFrame:
 def written_records(spark: SparkSession, target: str) -> DataFrame:
     """Keyed records written by an append job."""
     return logs.read_records(spark, target)
+
+
+def order_dispatcher_stream(
+    spark: SparkSession, base_dir: str, target: str | None = None, checkpoint: str | None = None,
+    max_load: int = 2, hold_seconds: int = 8, max_files_per_trigger: int | None = None, trigger: dict | None = None,
+    sources: dict[str, str] | None = None,
+) -> DataFrame:
+    """The dispatcher as a stream over the order, courier and route logs.
+
+    The three logs are read as one tagged stream; each micro-batch is one
+    dispatch step (see ``plans.replay.dispatch_step``): route and courier
+    updates refresh the dimensions, deliveries free capacity, ready orders
+    join the queue, and the queue is retried in order.  State and outputs
+    are written under the batch id, so a replayed batch rewrites its own
+    folders.  Returns all Shipped records with their batch.
+    """
+    from hatchery.plans import replay
+
+    target, checkpoint = _folders(spark, "order_dispatcher_stream", target, checkpoint)
+    paths = {
+        "order_events": table_glob(base_dir, "order_events"),
+        "courier_updates": table_glob(base_dir, "courier_updates"),
+        "route_updates": table_glob(base_dir, "route_updates"),
+        **(sources or {}),
+    }
+    orders = stream_files(spark, paths["order_events"], schemas.ORDER_LOG, max_files_per_trigger).select(
+        F.lit("order").alias("kind"), "seq", "ingest_time", "order_id", "location", "event_time", "status"
+    )
+    couriers = stream_files(spark, paths["courier_updates"], schemas.COURIER_LOG, max_files_per_trigger).select(
+        F.lit("courier").alias("kind"), "seq", "ingest_time", "courier", "location", "event_time"
+    )
+    routes = stream_files(spark, paths["route_updates"], schemas.ROUTE_LOG, max_files_per_trigger).select(
+        F.lit("route").alias("kind"), "seq", "ingest_time", "location", "route"
+    )
+    tagged = orders.unionByName(couriers, allowMissingColumns=True).unionByName(routes, allowMissingColumns=True)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        kind = F.col("kind")
+        now = batch.agg(F.max("ingest_time")).first()[0]
+        replay.dispatch_step(
+            spark, target, batch_id, batch_id - 1 if batch_id > 0 else None,
+            batch.filter(kind == "order"), batch.filter(kind == "courier"), batch.filter(kind == "route"),
+            F.lit(now).cast("timestamp") if now is not None else F.current_timestamp(), max_load, hold_seconds,
+        )
+
+    writer = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    _run(jobs._trigger(writer, trigger).start())
+    shipped = spark.read.schema(replay.SHIPPED + ", round int").parquet(f"{target}/shipped")
+    return shipped.withColumnRenamed("round", "batch_id")

@@ -1,0 +1,46 @@
+"""Dispatch over successive rounds, in batch and as a stream: the invariants
+of every round hold and no order ships twice."""
+
+import os
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from hatchery.plans import replay
+from hatchery.sources import tables
+from hatchery.streaming import queries as sq
+
+
+def check_rounds(spark, shipped, root, base, max_load, round_col):
+    log = tables.order_log(spark, base)
+    assert shipped.groupBy("order_id").count().filter("count > 1").count() == 0
+    ready = log.filter(F.col("status") == "EggIsReady").select("order_id").distinct()
+    assert shipped.join(ready, "order_id", "left_anti").count() == 0
+    # No courier gets two orders in one round, and no location exceeds the cap.
+    per_courier = shipped.groupBy(round_col, F.col("courier")[0]).count()
+    assert per_courier.filter("count > 1").count() == 0
+    per_location = shipped.groupBy(round_col, "location").count()
+    assert per_location.filter(F.col("count") > max_load).count() == 0
+    load = spark.read.schema(replay.LOAD + ", round int").parquet(f"{root}/load")
+    assert load.filter((F.col("load") < 0)).count() == 0
+
+
+def test_replay_rounds(spark, sf0001, scratch):
+    shipped = replay.dispatch_replay(spark, sf0001, rounds=4, max_load=2, target=scratch)
+    assert shipped.count() > 0
+    check_rounds(spark, shipped, scratch, sf0001, 2, "round")
+
+
+def test_stream_dispatcher(spark, sf0001, scratch, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("dispatch_src"))
+    log = tables.order_log(spark, sf0001)
+    ranked = log.withColumn("__p", F.ntile(3).over(Window.orderBy("ingest_time", "seq")))
+    for i in range(1, 4):
+        ranked.filter(F.col("__p") == i).drop("__p").coalesce(1).write.parquet(os.path.join(folder, f"p{i}"))
+    shipped = sq.order_dispatcher_stream(
+        spark, sf0001, target=f"{scratch}/t", checkpoint=f"{scratch}/c", max_files_per_trigger=1,
+        sources={"order_events": folder + "/*"},
+    )
+    assert shipped.count() > 0
+    check_rounds(spark, shipped, f"{scratch}/t", sf0001, 2, "batch_id")
