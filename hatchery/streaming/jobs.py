@@ -13,13 +13,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from hatchery.functions import DELIVERED, EGG_IS_READY, NEW, SHIPPED
 from hatchery.sources import codecs
 from hatchery.sources.logs import RECORD_FILE
 from hatchery.sources.sinks import KeyedTable
-from hatchery.streaming import state as keyed_state
+from hatchery.operators import patterns
+from hatchery.operators.latest import latest_by_key
 
 
 def _trigger(writer, trigger: dict | None):
@@ -68,6 +69,16 @@ def start_latest_table(
     return _trigger(writer, trigger).start()
 
 
+ENTITY_STATE = StructType(
+    [
+        StructField("entity", StringType()),
+        StructField("seq", LongType()),
+        StructField("label", StringType()),
+        StructField("counted", BooleanType()),
+    ]
+)
+
+
 def start_label_counts(
     stream: DataFrame,
     entity: str,
@@ -82,27 +93,42 @@ def start_label_counts(
 ) -> StreamingQuery:
     """Live counts of entities per label, correct as entities change label.
 
-    Keyed state per entity turns each record into signed changes (-1 old
-    label, +1 new label); each batch sums them per label and adds them to the
-    report.  Labels whose count reaches zero are deleted.  ``stamp_column``,
-    when given, records the time of each row's last change.
+    Each entity's current (seq, label, counted) lives in a keyed state table
+    next to the report (``<report>_entities``), versioned with it by batch
+    id.  A batch takes each entity's latest record, joins it with the stored
+    one and turns every change into -1 for the old label and +1 for the new;
+    records at or below the stored seq (replays) change nothing.  Sums per
+    label are added to the report; labels that reach zero are deleted.
+    ``stamp_column``, when given, records the time of each row's last change.
     """
-    rows = stream.select(
-        F.col(entity).alias("__entity"), F.col("seq"), label.alias("label"), counted.alias("counted")
-    )
-    changes = rows.groupBy("__entity").applyInPandasWithState(
-        keyed_state.label_changes,
-        keyed_state.LABEL_CHANGES,
-        keyed_state.LABEL_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    spark = stream.sparkSession
+    entities = KeyedTable(spark, f"{report.path}_entities", ENTITY_STATE, ["entity"])
+    rows = stream.select(F.col(entity).alias("entity"), "seq", label.alias("label"), counted.alias("counted"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("label").agg(F.sum("delta").alias("__d"))
+        latest = latest_by_key(batch, ["entity"])
+        before = _read_version(entities, batch_id)
+        old = before.select(
+            "entity", F.col("seq").alias("__old_seq"), F.col("label").alias("__old_label"), F.col("counted").alias("__old_counted")
+        )
+        pairs = latest.join(old, "entity", "left").filter(F.col("__old_seq").isNull() | (F.col("seq") > F.col("__old_seq")))
+        was = F.coalesce(F.col("__old_counted"), F.lit(False))
+        now = F.coalesce(F.col("counted"), F.lit(False))
+        moved = (was != now) | (now & ~F.col("label").eqNullSafe(F.col("__old_label")))
+        leave = F.struct(F.col("__old_label").alias("label"), F.lit(-1).alias("delta"))
+        enter = F.struct(F.col("label").alias("label"), F.lit(1).alias("delta"))
+        changes = F.concat(
+            F.when(moved & was, F.array(leave)).otherwise(F.array().cast("array<struct<label:string,delta:int>>")),
+            F.when(moved & now, F.array(enter)).otherwise(F.array().cast("array<struct<label:string,delta:int>>")),
+        )
+        deltas = (
+            pairs.select(F.explode(changes).alias("c"))
+            .groupBy(F.col("c.label").alias("label"))
+            .agg(F.sum("c.delta").alias("__d"))
+        )
         base = _read_version(report, batch_id)
         joined = base.join(deltas, base[label_column].eqNullSafe(deltas["label"]), "full")
-        key = F.coalesce(base[label_column], deltas["label"])
+        key = F.when(base[label_column].isNotNull() | deltas["label"].isNull(), base[label_column]).otherwise(deltas["label"])
         count = F.coalesce(base[count_column], F.lit(0)) + F.coalesce(deltas["__d"], F.lit(0))
         cols = [key.alias(label_column), count.cast("long").alias(count_column)]
         if stamp_column:
@@ -110,8 +136,9 @@ def start_label_counts(
             cols.append(stamp.alias(stamp_column))
         merged = joined.select(*cols).filter(F.col(count_column) > 0)
         report.commit(merged.select(*[f.name for f in report.schema.fields]), batch_id + 1)
+        entities.commit(entities.merged(before, pairs.select("entity", "seq", "label", "counted")), batch_id + 1)
 
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
 
 
@@ -136,61 +163,59 @@ def start_key_counts(
     return _trigger(writer, trigger).start()
 
 
+CLOCK = StructType([StructField("k", IntegerType()), StructField("max_event_time", TimestampType())])
+
+
 def start_delivery_durations(
     orders: DataFrame,
     report: KeyedTable,
     checkpoint: str,
-    late_rows_path: str,
     lateness: str = "1 second",
-    within_seconds: int = 300,
+    within: str = "5 minutes",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Live duration report: per order, the latest New-to-Delivered match.
 
-    Middle rows (EggIsReady, Shipped) never affect a match, so they are
-    dropped before the keyed state; rows behind the watermark are dropped by
-    the state function and their number written per batch to
-    ``late_rows_path``.
+    The watermark of a micro-batch is the largest event time of the batches
+    before it minus ``lateness``, kept in a one-row table versioned by batch
+    id (``<report>_clock``).  Rows behind it are dropped and their number
+    written per batch to ``<report>_late_rows``.  Accepted rows that can take
+    part in a match (not EggIsReady or Shipped) are stored per batch in
+    ``<report>_rows``; the orders a batch touches are re-matched over their
+    stored rows with the batch operator, so a late-but-accepted row that
+    breaks an earlier match replaces or deletes that order's report row.
     """
+    spark = orders.sparkSession
+    clock = KeyedTable(spark, f"{report.path}_clock", CLOCK, ["k"])
+    rows_path = f"{report.path}_rows"
+    late_path = f"{report.path}_late_rows"
     s = F.col("status")
-    # The watermark follows every row's event time; only then are the rows
-    # that cannot affect a match left out.
-    rows = (
-        orders.withWatermark("event_time", lateness)
-        .filter(F.col("event_time").isNotNull() & ~F.coalesce(s.isin(EGG_IS_READY, SHIPPED), F.lit(False)))
-        .select(
-            "order_id",
-            "event_time",
-            F.unix_micros("event_time").alias("t"),
-            "seq",
-            F.coalesce(s == NEW, F.lit(False)).alias("is_start"),
-            F.coalesce(s == DELIVERED, F.lit(False)).alias("is_end"),
-            "location",
-        )
-    )
-    changes = rows.groupBy("order_id").applyInPandasWithState(
-        keyed_state.make_match_latest(within_seconds * 1_000_000),
-        keyed_state.MATCH_CHANGES,
-        keyed_state.MATCH_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.lit(batch_id).alias("batch_id"), F.coalesce(F.sum("late_rows"), F.lit(0)).alias("late_rows")).write.mode(
-            "overwrite"
-        ).parquet(f"{late_rows_path}/batch={batch_id}")
+        timed = batch.filter(F.col("event_time").isNotNull()).select("order_id", "seq", "event_time", "status", "location")
+        before = _read_version(clock, batch_id).agg(F.max("max_event_time")).first()[0]
+        if before is not None:
+            behind = F.col("event_time") < F.lit(before).cast("timestamp") - F.expr(f"INTERVAL {lateness}")
+        else:
+            behind = F.lit(False)
+        marked = timed.withColumn("__late", behind)
+        marked.filter("__late").agg(F.count(F.lit(1)).alias("late_rows")).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), "late_rows"
+        ).write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
+        newest = timed.agg(F.max("event_time")).first()[0]
+        top = max([x for x in (before, newest) if x is not None], default=None)
+        clock.commit(spark.createDataFrame([(0, top)], CLOCK), batch_id + 1)
+        accepted = marked.filter(~F.col("__late") & ~F.coalesce(s.isin(EGG_IS_READY, SHIPPED), F.lit(False))).drop("__late")
+        accepted.write.mode("overwrite").parquet(f"{rows_path}/batch={batch_id}")
+        stored = spark.read.parquet(rows_path).filter(F.col("batch") <= batch_id).drop("batch")
+        touched = spark.read.parquet(f"{rows_path}/batch={batch_id}").select("order_id").distinct()
+        history = stored.join(touched, "order_id", "left_semi")
+        latest = patterns.delivery_duration(history, within)
+        removals = touched.join(latest.select("order_id"), "order_id", "left_anti")
         base = _read_version(report, batch_id)
-        upserts = batch.filter(F.col("kind") == "upsert").select(
-            "order_id",
-            "location",
-            "duration_seconds",
-            F.timestamp_micros("end_t").alias("deliveryTimestamp"),
-        )
-        removals = batch.filter(F.col("kind") == "delete").select("order_id")
-        report.commit(report.merged(base, upserts, removals), batch_id + 1)
+        report.commit(report.merged(base, latest, removals), batch_id + 1)
 
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
 
 

@@ -146,12 +146,14 @@ def stream_delivery_duration(
     source: str | None = None, max_files_per_trigger: int | None = None, trigger: dict | None = None,
     lateness: str = "1 second",
 ) -> DataFrame:
-    """Live delivery duration report in event-time order with a lateness bound."""
+    """Live delivery duration report in event-time order with a lateness bound.
+
+    The number of rows dropped as late is written to ``<target>_late_rows``.
+    """
     target, checkpoint = _folders(spark, "stream_delivery_duration", target, checkpoint)
     stream = stream_files(spark, _source(base_dir, "order_events", source), schemas.ORDER_LOG, max_files_per_trigger)
     report = KeyedTable(spark, target, schemas.DURATION_REPORT, ["order_id"])
-    query = jobs.start_delivery_durations(stream, report, checkpoint, f"{target}_late_rows", lateness, trigger=trigger)
-    _run(query)
+    _run(jobs.start_delivery_durations(stream, report, checkpoint, lateness, trigger=trigger))
     return report.read()
 
 
