@@ -200,9 +200,13 @@ def current_orders_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def encode_orders(log: DataFrame) -> DataFrame:
-    """Order rows -> (seq, record_key, record_value): key {"id": ...}, value
-    with id, deliveryLocation, eventTime, status, bunny and distance."""
+def order_key() -> "F.Column":
+    """The record key of an order row: {"id": order_id}."""
+    return F.to_json(F.struct(F.col("order_id").alias("id")), {"ignoreNullFields": "false"})
+
+
+def order_value() -> "F.Column":
+    """The record value of an order row: every field, nulls as JSON null."""
     value = F.struct(
         F.col("order_id").alias("id"),
         F.col("location").alias("deliveryLocation"),
@@ -211,11 +215,13 @@ def encode_orders(log: DataFrame) -> DataFrame:
         F.col("courier").alias("bunny"),
         F.col("distance").alias("distance"),
     )
-    return log.select(
-        "seq",
-        F.to_json(F.struct(F.col("order_id").alias("id")), {"ignoreNullFields": "false"}).alias("record_key"),
-        F.to_json(value, {"ignoreNullFields": "false"}).alias("record_value"),
-    )
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def encode_orders(log: DataFrame) -> DataFrame:
+    """Order rows -> (seq, record_key, record_value): key {"id": ...}, value
+    with id, deliveryLocation, eventTime, status, bunny and distance."""
+    return log.select("seq", order_key().alias("record_key"), order_value().alias("record_value"))
 
 
 def encode_couriers(log: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from hatchery import schemas
-from hatchery.sources.codecs import encode_orders, read_order_values
+from hatchery.sources.codecs import order_key, order_value, read_order_values
 
 RECORD_FILE = StructType(
     [
@@ -28,9 +28,11 @@ RECORD_FILE = StructType(
 def order_records(log: DataFrame) -> DataFrame:
     """Order log rows as keyed records: seq is the offset, ingest_time the
     record time."""
-    keyed = encode_orders(log)
-    return keyed.join(log.select("seq", "ingest_time"), "seq").select(
-        F.col("seq").alias("log_offset"), "record_key", "record_value", F.col("ingest_time").alias("record_time")
+    return log.select(
+        F.col("seq").alias("log_offset"),
+        order_key().alias("record_key"),
+        order_value().alias("record_value"),
+        F.col("ingest_time").alias("record_time"),
     )
 
 
