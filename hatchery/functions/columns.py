@@ -94,23 +94,28 @@ def parse_event_time(text: Column | str) -> Column:
 
 def format_event_time(ts: Column | str) -> Column:
     """Render a timestamp as 'yyyy-MM-dd HH:mm:ss.SSS' in UTC, whatever the
-    session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    # Fields of a TIMESTAMP_NTZ need no zone, unlike date_format, which would
-    # shift wall times that fall into a daylight-saving gap of the session zone.
-    seconds = F.date_part(F.lit("SECOND"), wall)
-    millis = F.floor((seconds - F.floor(seconds)) * 1000)
-    text = F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d.%03d",
-        F.year(wall),
-        F.month(wall),
-        F.dayofmonth(wall),
-        F.hour(wall),
-        F.minute(wall),
-        F.floor(seconds).cast("int"),
-        millis.cast("int"),
+    session time zone.
+
+    Built from microseconds since the epoch: the date from whole days, the
+    clock from remainders, so no time zone (and no daylight-saving gap) is
+    ever consulted.
+    """
+    us = F.unix_micros(_col(ts))
+    day_us = F.lit(86_400_000_000)
+    day = F.date_from_unix_date(F.floor(us / day_us).cast("int"))
+    of_day = F.pmod(us, day_us)
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    hour = F.floor(of_day / F.lit(3_600_000_000))
+    minute = F.pmod(F.floor(of_day / F.lit(60_000_000)), F.lit(60))
+    second = F.pmod(F.floor(of_day / F.lit(1_000_000)), F.lit(60))
+    milli = F.floor(F.pmod(of_day, F.lit(1_000_000)) / F.lit(1000))
+    return F.concat(
+        day.cast("string"), F.lit(" "), two(hour), F.lit(":"), two(minute), F.lit(":"), two(second),
+        F.lit("."), F.lpad(milli.cast("string"), 3, "0"),
     )
-    return F.when(wall.isNotNull(), text)
 
 
 def plus_millis(ts: Column | str, millis: Column | int) -> Column:
