@@ -115,3 +115,19 @@ def bucket_changes(log: DataFrame) -> DataFrame:
     )
     exploded = paired.select("seq", F.explode(changes).alias("c"))
     return exploded.select("seq", F.col("c.order_status").alias("order_status"), F.col("c.delta").cast("int").alias("delta"))
+
+
+def with_status(df: DataFrame, *statuses: str, negate: bool = False) -> DataFrame:
+    """Rows whose status is exactly one of ``statuses`` (or, with ``negate``,
+    every other row, null statuses included)."""
+    hit = F.coalesce(F.col("status").isin(*statuses), F.lit(False))
+    return df.filter(~hit if negate else hit)
+
+
+def insert_rows(df: DataFrame, schema) -> DataFrame:
+    """Shape ``df`` for a table of ``schema``: columns in the table's order and
+    types; columns the input lacks become typed nulls, extra ones are dropped."""
+    have = set(df.columns)
+    return df.select(
+        *[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
