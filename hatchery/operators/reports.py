@@ -45,8 +45,8 @@ def fulfilment(current: DataFrame) -> DataFrame:
 def fulfilment_report(current: DataFrame, as_of: Column | None = None, raw_groups: bool = False) -> DataFrame:
     """Report rows (event_timestamp, order_status, order_count).
 
-    Grouped by bucket, so order_status is a key.  ``raw_groups`` reproduces the
-    deployed form: grouped by raw status and labelled afterwards, so a label
+    Grouped by bucket, so order_status is a key.  ``raw_groups`` gives the
+    raw-group form: grouped by raw status and labelled afterwards, so a label
     can repeat.
     """
     if raw_groups:
@@ -88,8 +88,8 @@ def couriers_by_location(current_couriers: DataFrame) -> DataFrame:
 def courier_assignment(current_couriers: DataFrame, raw_groups: bool = False) -> DataFrame:
     """Couriers per location label; null and empty locations are Egg Factory.
 
-    ``raw_groups`` groups by the raw location and labels afterwards, as the
-    deployed report did, so Egg Factory can appear twice.
+    ``raw_groups`` groups by the raw location and labels afterwards, so Egg
+    Factory can appear twice (null and empty locations).
     """
     if raw_groups:
         grouped = current_couriers.groupBy("location").agg(F.count(F.lit(1)).alias("bunnies_count"))

@@ -53,7 +53,8 @@ def fulfilment_report(spark: SparkSession, base_dir: str, as_of: dt.datetime | N
 
 
 def fulfilment_raw_groups(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """The fulfilment report as deployed: per raw status, labelled afterwards."""
+    """The fulfilment report grouped per raw status and labelled afterwards,
+    so a bucket label can repeat."""
     return reports.fulfilment_report(_current(spark, base_dir, ["status"]), _stamp(as_of), raw_groups=True)
 
 
@@ -78,7 +79,8 @@ def courier_assignment_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def courier_assignment_raw_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The assignment report as deployed: per raw location, labelled afterwards."""
+    """The assignment report grouped per raw location and labelled afterwards,
+    so Egg Factory can repeat."""
     return reports.courier_assignment(_current_couriers(spark, base_dir), raw_groups=True)
 
 
