@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hatchery.functions import DELIVERED, first_element, location_label, status_bucket
+from hatchery.operators.ordering import attach_previous
 
 
 def _stamp(as_of: Column | None) -> Column:
@@ -125,3 +126,36 @@ def batch_sizes(log: DataFrame, arrival: str, every: str, keys: tuple[str, ...]
     return grouped.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "row_count"
     )
+
+
+# Lifecycle stages between consecutive records of an order: (from, to, name).
+STAGES = [
+    ("New", "EggIsReady", "production"),
+    ("EggIsReady", "Shipped", "waiting"),
+    ("Shipped", "Delivered", "transit"),
+]
+
+
+def stage_durations(log: DataFrame) -> DataFrame:
+    """Per location and stage, how long orders spent between consecutive
+    records of that stage: transitions, and total, shortest and longest time
+    in milliseconds.
+
+    Records of an order are taken in event-time order (then seq), without
+    null event times; a stage is counted when a record directly follows one
+    of the stage's starting status.  The location is the later record's.
+    """
+    rows = log.filter(F.col("event_time").isNotNull()).select("order_id", "seq", "event_time", "status", "location")
+    paired = attach_previous(rows, ["order_id"], ["event_time", "seq"], ["status", "event_time"], prefix="prev_")
+    stage = None
+    for start, end, name in STAGES:
+        cond = (F.col("prev_status") == start) & (F.col("status") == end)
+        stage = F.when(cond, F.lit(name)) if stage is None else stage.when(cond, F.lit(name))
+    ms = F.unix_millis("event_time") - F.unix_millis("prev_event_time")
+    steps = paired.select("location", stage.alias("stage"), ms.alias("ms")).filter(F.col("stage").isNotNull())
+    return steps.groupBy("location", "stage").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.sum("ms").cast("long").alias("total_ms"),
+        F.min("ms").alias("min_ms"),
+        F.max("ms").alias("max_ms"),
+    )

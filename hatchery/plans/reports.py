@@ -245,3 +245,27 @@ SELECT to_timestamp(floor(epoch(ingest_time) / 5) * 5) AS window_start,
        location, count(*) AS row_count
 FROM order_events WHERE status = 'Shipped' GROUP BY 1, 2, 3
 """
+
+
+def stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time spent per lifecycle stage, per location."""
+    return reports.stage_durations(tables.order_log(spark, base_dir))
+
+
+STAGE_DURATIONS_SQL = """
+SELECT location, stage, count(*) AS transitions, CAST(sum(ms) AS BIGINT) AS total_ms,
+       min(ms) AS min_ms, max(ms) AS max_ms
+FROM (
+  SELECT location,
+    CASE WHEN prev_status = 'New' AND status = 'EggIsReady' THEN 'production'
+         WHEN prev_status = 'EggIsReady' AND status = 'Shipped' THEN 'waiting'
+         WHEN prev_status = 'Shipped' AND status = 'Delivered' THEN 'transit' END AS stage,
+    epoch_ms(event_time) - epoch_ms(prev_time) AS ms
+  FROM (
+    SELECT *, lag(status) OVER w AS prev_status, lag(event_time) OVER w AS prev_time
+    FROM order_events WHERE event_time IS NOT NULL
+    WINDOW w AS (PARTITION BY order_id ORDER BY event_time, seq)
+  )
+) WHERE stage IS NOT NULL
+GROUP BY location, stage
+"""

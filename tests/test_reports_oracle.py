@@ -28,6 +28,7 @@ CASES = {
     "event_sequences": (reports.event_sequences, reports.EVENT_SEQUENCES_SQL),
     "factory_batches": (reports.factory_batches, reports.FACTORY_BATCHES_SQL),
     "delivery_batches": (reports.delivery_batches, reports.DELIVERY_BATCHES_SQL),
+    "stage_durations": (reports.stage_durations, reports.STAGE_DURATIONS_SQL),
 }
 
 
