@@ -60,23 +60,25 @@ def refresh_all_reports(
 ) -> DataFrame:
     """Reset the five report tables and rebuild them from the logs.
 
+    Each table is reset and rebuilt in one commit (its new version holds
+    exactly the recomputed rows), so readers never see an emptied report.
     Returns one row per report: its name, the version written and its row
     count, read back from the written tables.
     """
     from hatchery.session import run_dir
 
     root = target_root or run_dir(spark, "reports")
-    for name in (FULFILMENT, UNDELIVERED, ASSIGNMENT, PER_COURIER, DURATIONS):
-        report_table(spark, root, name).reset()
-    write_fulfilment_report(spark, base_dir, root, as_of)
-    write_undelivered_report(spark, base_dir, root, as_of)
-    write_courier_assignment_report(spark, base_dir, root)
-    write_delivered_per_courier_report(spark, base_dir, root)
-    write_delivery_duration_report(spark, base_dir, root)
+    rebuilt = {
+        FULFILMENT: reports.fulfilment_report(spark, base_dir, as_of),
+        UNDELIVERED: reports.undelivered_report(spark, base_dir, as_of),
+        ASSIGNMENT: reports.courier_assignment_report(spark, base_dir),
+        PER_COURIER: reports.delivered_per_courier_report(spark, base_dir),
+        DURATIONS: reports.delivery_duration_report(spark, base_dir),
+    }
     summaries = []
-    for name in (FULFILMENT, UNDELIVERED, ASSIGNMENT, PER_COURIER, DURATIONS):
+    for name, rows in rebuilt.items():
         table = report_table(spark, root, name)
-        version = table.latest_version()
+        version = table.replace(rows)
         summaries.append(
             table.read(version).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("report"), F.lit(version).cast("long").alias("version"), "row_count"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from hatchery.functions import DELIVERED, EGG_IS_READY, NEW, SHIPPED
+from hatchery.functions import EGG_IS_READY, SHIPPED
 from hatchery.sources import codecs
 from hatchery.sources.logs import RECORD_FILE
 from hatchery.sources.sinks import KeyedTable
@@ -245,20 +245,56 @@ def start_decode_orders(
     raw: DataFrame, target: str, quarantine: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Decode the raw order topic; valid rows to ``target``, rejects to
-    ``quarantine``.  Stored copies are dropped with streaming deduplication on
-    (log_partition, log_offset); both outputs are written per batch id, so a
-    replayed batch overwrites its own files."""
-    records = raw.filter(F.col("topic") == codecs.ORDERS_TOPIC).dropDuplicates(["log_partition", "log_offset"])
+    ``quarantine``, both written per batch id so a replayed batch overwrites
+    its own files.
+
+    Stored copies of a record are dropped without streaming state: copies in
+    one batch collapse in the batch, and copies of records written by earlier
+    batches are found by reading, per log partition, only the batch's offset
+    range from the earlier outputs; offsets grow within a partition, so the
+    Parquet statistics skip all other files and row groups.
+    """
+    records = raw.filter(F.col("topic") == codecs.ORDERS_TOPIC)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = codecs.decode_orders(batch)
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["log_partition", "log_offset"])
+        # One row per log partition: a bounded list.
+        ranges = fresh.groupBy("log_partition").agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")).collect()
+        if ranges and batch_id > 0 and _has_output(spark, target, quarantine):
+            window = None
+            for r in ranges:
+                cond = (F.col("log_partition") == r["log_partition"]) & F.col("log_offset").between(r["lo"], r["hi"])
+                window = cond if window is None else window | cond
+            earlier = F.col("batch") < batch_id
+            keys = "log_partition int, log_offset long, batch long"
+            seen = (
+                spark.read.schema(keys).parquet(target).filter(earlier).select("log_partition", "log_offset")
+                .unionByName(
+                    spark.read.schema(keys).parquet(quarantine).filter(earlier).select("log_partition", "log_offset")
+                )
+                .filter(window)
+            )
+            fresh = fresh.join(seen, ["log_partition", "log_offset"], "left_anti")
+        decoded = codecs.decode_orders(fresh)
         decoded.rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
         decoded.rejects.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
-    writer = records.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
 
 
+def _has_output(spark: SparkSession, *paths: str) -> bool:
+    for path in paths:
+        try:
+            spark.read.parquet(path).limit(0).collect()
+        except Exception as exc:  # nothing written there yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return False
+            raise
+    return True
+
+
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows written by a per-batch-id sink, without the batch column."""
     try:

@@ -3,7 +3,6 @@ of every round hold and no order ships twice."""
 
 import os
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

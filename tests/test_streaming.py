@@ -4,10 +4,10 @@ across a stop and restart."""
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hatchery import schemas
-from hatchery.plans import dispatch, records, reports, state
+from hatchery.plans import records, reports, state
 from hatchery.sources import tables
 from hatchery.streaming import queries as sq
 from tests.oracle import canonical, spark_rows
@@ -16,7 +16,8 @@ from tests.oracle import canonical, spark_rows
 def split_log(df, folder, parts, order="seq"):
     """Write ``df`` as ``parts`` files in ``order``, one write each, so the
     file source picks them up in that order."""
-    ranked = df.withColumn("__part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(order)))
+    keys = [order] if isinstance(order, str) else list(order)
+    ranked = df.withColumn("__part", F.ntile(parts).over(Window.orderBy(*keys)))
     for i in range(1, parts + 1):
         ranked.filter(F.col("__part") == i).drop("__part").coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
 
@@ -118,6 +119,18 @@ def test_decode_stream(spark, odd, scratch):
     assert rows(sq.quarantined(spark, f"{scratch}/t")) == rows(records.decode_order_rejects(spark, odd))
 
 
+def test_decode_stream_copies_across_batches(spark, odd, tmp_path_factory, scratch):
+    folder = str(tmp_path_factory.mktemp("raw"))
+    raw = tables.raw_records(spark, odd)
+    split_log(raw, folder, 3, order=["log_partition", "log_offset"])
+    # A later file repeats records already seen, as a re-sending writer would.
+    raw.filter(F.col("log_offset") % 4 == 0).coalesce(1).write.parquet(os.path.join(folder, "part999"))
+    out = sq.stream_decode_orders(spark, odd, source=folder + "/*", max_files_per_trigger=1,
+                                  target=f"{scratch}/t", checkpoint=f"{scratch}/c")
+    assert rows(out) == rows(records.decode_orders(spark, odd))
+    assert rows(sq.quarantined(spark, f"{scratch}/t")) == rows(records.decode_order_rejects(spark, odd))
+
+
 def test_restart_midway(spark, sf0001, tmp_path_factory, scratch):
     """Stop after half the files, add the rest, restart on the same checkpoint."""
     folder = str(tmp_path_factory.mktemp("restart"))
