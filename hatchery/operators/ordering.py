@@ -71,20 +71,8 @@ def _bucket_tree(keys: list[Column], bounds: list[tuple], lo: int, hi: int) -> C
     )
 
 
-def range_buckets(
-    df: DataFrame,
-    order: Sequence[str],
-    buckets: int | None = None,
-    oversample: int = 32,
-) -> DataFrame:
-    """Add ``__bucket``: contiguous ranges of the ascending, nulls-first order
-    ``order``, of roughly equal size.
-
-    Boundaries come from a sample of about ``oversample`` rows per bucket, a
-    bounded amount collected once; the bucket is then a pure function of the
-    row, so every use and every recomputation of the result agrees.  Since the
-    order ends with a unique column, a key holding many rows spans many buckets.
-    """
+def _bucketed(df: DataFrame, order: Sequence[str], buckets: int | None, oversample: int = 32) -> tuple[DataFrame, int]:
+    """``range_buckets`` plus the number of buckets used."""
     n = buckets or default_partitions(df.sparkSession)
     keyed = df.select(*[k.alias(f"__k{i}") for i, k in enumerate(_sort_keys(df, order))])
     names = [f"__k{i}" for i in range(len(order))]
@@ -100,7 +88,24 @@ def range_buckets(
         bounds = [tuple(sample[int(step * i)]) for i in range(1, n) if int(step * i) < len(sample)]
     keys = _sort_keys(df, order)
     bucket = _bucket_tree(keys, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    return df.withColumn("__bucket", bucket.cast("int"))
+    return df.withColumn("__bucket", bucket.cast("int")), len(bounds) + 1
+
+
+def range_buckets(
+    df: DataFrame,
+    order: Sequence[str],
+    buckets: int | None = None,
+    oversample: int = 32,
+) -> DataFrame:
+    """Add ``__bucket``: contiguous ranges of the ascending, nulls-first order
+    ``order``, of roughly equal size.
+
+    Boundaries come from a sample of about ``oversample`` rows per bucket, a
+    bounded amount collected once; the bucket is then a pure function of the
+    row, so every use and every recomputation of the result agrees.  Since the
+    order ends with a unique column, a key holding many rows spans many buckets.
+    """
+    return _bucketed(df, order, buckets, oversample)[0]
 
 
 def global_position(
@@ -116,9 +121,11 @@ def global_position(
     shifted by the row count of the buckets before; that count table has one
     row per bucket, a bounded size that is safe to broadcast.
     """
-    b = range_buckets(df, order, buckets)
+    b, n = _bucketed(df, order, buckets)
     within = Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     numbered = b.withColumn("__local", F.row_number().over(within))
+    if n == 1:
+        return numbered.withColumn(name, F.col("__local").cast("long")).drop("__bucket", "__local")
     sizes = b.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
@@ -129,18 +136,21 @@ def global_position(
     )
 
 
-def _neighbour(df, keys, order, columns, prefix, step):
+def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], prefix: str, step: int) -> DataFrame:
     keys = list(keys)
     total = [*keys, *order]
-    b = range_buckets(df, total)
+    b, n = _bucketed(df, total, None)
     sort = [F.col(c).asc_nulls_first() for c in total]
     lookup = Window.partitionBy("__bucket").orderBy(*sort)
     carried = [*keys, *columns]
     fetch = F.lead if step > 0 else F.lag
-    w = b.withColumn("__rn", F.row_number().over(lookup))
-    w = w.withColumn("__cnt", F.count(F.lit(1)).over(Window.partitionBy("__bucket")))
+    w = b
     for c in carried:
         w = w.withColumn("__nv_" + c, fetch(F.col(c)).over(lookup))
+    if n == 1:
+        return w
+    w = w.withColumn("__rn", F.row_number().over(lookup))
+    w = w.withColumn("__cnt", F.count(F.lit(1)).over(Window.partitionBy("__bucket")))
     # Rows at a bucket edge take their neighbour from the adjacent non-empty
     # bucket: one row per bucket, a bounded table.
     edge_rank = F.lit(1) if step > 0 else F.col("__cnt")
@@ -155,7 +165,7 @@ def _neighbour(df, keys, order, columns, prefix, step):
     out = joined
     for c in carried:
         out = out.withColumn("__nv_" + c, F.when(at_edge, F.col("__ev_" + c)).otherwise(F.col("__nv_" + c)))
-    return out, None
+    return out
 
 
 def attach_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], prefix: str, step: int) -> DataFrame:
@@ -164,7 +174,7 @@ def attach_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], c
     none.  ``order`` must make the order within a key total."""
     keys = list(keys)
     marked = df.withColumn("__present", F.lit(True))
-    out, _ = _neighbour(marked, keys, order, [*columns, "__present"], prefix, step)
+    out = _neighbour(marked, keys, order, [*columns, "__present"], prefix, step)
     same = F.coalesce(F.col("__nv___present"), F.lit(False))
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col("__nv_" + k))
@@ -251,9 +261,11 @@ def running_max_before(
     buckets: int | None = None,
 ) -> DataFrame:
     """Add the largest ``value`` among rows with a smaller ``position`` (null for the first)."""
-    c = range_buckets(df, [position], buckets)
+    c, n = _bucketed(df, [position], buckets)
     before = Window.partitionBy("__bucket").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     local = c.withColumn("__local", F.max(value).over(before))
+    if n == 1:
+        return local.withColumnRenamed("__local", name).drop("__bucket")
     summary = c.groupBy("__bucket").agg(F.max(value).alias("__cmax"))
     # One row per bucket: a bounded table, scanned in one task and broadcast.
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
