@@ -136,7 +136,7 @@ def global_position(
     )
 
 
-def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], prefix: str, step: int) -> DataFrame:
+def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], step: int) -> DataFrame:
     keys = list(keys)
     total = [*keys, *order]
     b, n = _bucketed(df, total, None)
@@ -174,7 +174,7 @@ def attach_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], c
     none.  ``order`` must make the order within a key total."""
     keys = list(keys)
     marked = df.withColumn("__present", F.lit(True))
-    out = _neighbour(marked, keys, order, [*columns, "__present"], prefix, step)
+    out = _neighbour(marked, keys, order, [*columns, "__present"], step)
     same = F.coalesce(F.col("__nv___present"), F.lit(False))
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col("__nv_" + k))
