@@ -143,3 +143,12 @@ def test_restart_midway(spark, sf0001, tmp_path_factory, scratch):
     split_log(second, os.path.join(folder, "b"), 2)
     out = sq.stream_fulfilment(spark, sf0001, **kwargs)
     assert rows(out, ["event_timestamp"]) == rows(reports.fulfilment_report(spark, sf0001), ["event_timestamp"])
+
+
+def test_current_routes_stream_across_batches(spark, odd, tmp_path_factory, scratch):
+    """Deletions and re-additions of routes spread over several micro-batches."""
+    folder = str(tmp_path_factory.mktemp("routes"))
+    split_log(tables.route_log(spark, odd), folder, 3)
+    out = sq.stream_current_routes(spark, odd, source=folder + "/*", max_files_per_trigger=1,
+                                   target=f"{scratch}/t", checkpoint=f"{scratch}/c")
+    assert rows(out) == rows(state.current_routes(spark, odd))
