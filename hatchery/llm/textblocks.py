@@ -189,7 +189,8 @@ class SortedHashes:
         self.size = len(keys)
         bits = max(1, len(keys)).bit_length() + 1
         self.shift = np.uint64(64 - bits)
-        self.first = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        below = np.bincount((keys >> self.shift).astype(np.int64), minlength=1 << bits)
+        self.first = np.concatenate(([0], np.cumsum(below)[:-1])).astype(np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The position of each hash among the keys, or -1."""
