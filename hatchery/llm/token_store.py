@@ -26,7 +26,7 @@ from hatchery.llm.pieces import PieceCache, pieces
 from hatchery.llm.textblocks import Texts, blocks, ragged
 from hatchery.session import default_partitions, run_dir
 
-BLOCK_TOKENS = 4 << 20  # a block ends with the document that reaches this many
+BLOCK_TOKENS = 1 << 20  # a block ends with the document that reaches this many
 
 _HEAD = struct.Struct("<4sBQ")  # mark, planes, ids
 _MARK = b"WVM1"
@@ -48,7 +48,7 @@ class WaveletMatrix:
         for digit in range(digits - 1, -1, -1):
             bits = (left >> left.dtype.type(digit)) & left.dtype.type(1) != 0
             planes.append(np.packbits(bits, bitorder="little"))
-            left = np.concatenate((left[~bits], left[bits]))
+            left = np.concatenate((left.take(np.flatnonzero(~bits)), left.take(np.flatnonzero(bits))))
         return cls(len(values), planes)
 
     def _bits(self, plane: int) -> np.ndarray:
@@ -62,8 +62,8 @@ class WaveletMatrix:
             bits = self._bits(level)
             zeros = self.size - int(np.count_nonzero(bits))
             here = np.empty_like(out)
-            here[~bits] = out[:zeros]
-            here[bits] = out[zeros:] | kind(1 << (len(self.planes) - 1 - level))
+            here[np.flatnonzero(~bits)] = out[:zeros]
+            here[np.flatnonzero(bits)] = out[zeros:] | kind(1 << (len(self.planes) - 1 - level))
             out = here
         return out
 
@@ -136,7 +136,7 @@ class WaveletMatrix:
 
 
 # White space beyond ASCII joins with spaces into one token, so texts with it are not cut into pieces.
-_WIDE_SPACES = "\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+_WIDE_SPACES = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _WIDE = np.unique([int.from_bytes(c.encode().ljust(3, b"\0"), "big") for c in _WIDE_SPACES])
 _WIDE_LEADS = np.isin(np.arange(256), _WIDE >> 16)
 
