@@ -32,6 +32,7 @@ SIMILARITY = 0.8
 TREES = 12
 DEPTH = 8  # values of each tree's signature
 REGION = 2  # leading values that documents must share to be compared
+BINS = 256  # of the sketch that estimates how alike two sets are
 NEIGHBOURS = 512  # documents of one stretch of an order that are compared with each other
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -61,8 +62,25 @@ def _signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One byte for each bin of each set: from the bin's least hash, or 0 if it is empty.  The hashes of a set are sorted."""
+    out = np.zeros((len(offsets) - 1, BINS), np.uint8)
+    text, place = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), (hashes >> np.uint64(56)).astype(np.int64)
+    first = np.concatenate(([True], (text[1:] != text[:-1]) | (place[1:] != place[:-1])))[: len(hashes)]
+    out[text[first], place[first]] = 1 + mix(hashes[first]) % np.uint64(255)
+    return out
+
+
+def _alike(sketch: np.ndarray) -> np.ndarray:
+    """The estimated share of common shingles, between all rows of a stretch."""
+    out = np.empty((len(sketch), len(sketch)))
+    for i, own in enumerate(sketch):
+        out[i] = np.count_nonzero((sketch == own) & (own > 0), axis=1) / np.count_nonzero(sketch | own, axis=1)
+    return out
+
+
 def _sign(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id, n_shingles, node (which equal sets share), the signature, and one byte of each of its values."""
+    """doc_id, n_shingles, node (which equal sets share), the signature, and the sketch."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +92,7 @@ def _sign(docs: DataFrame, shingle: int) -> DataFrame:
                     [
                         block.column(0), pa.array(sizes), pa.array(node, mask=sizes == 0),
                         pa.array([v.tobytes() for v in values.astype(">u4")], pa.binary()),
-                        pa.array([v.tobytes() for v in values.astype(np.uint8)], pa.binary()),
+                        pa.array([v.tobytes() for v in _sketches(hashes, offsets)], pa.binary()),
                     ],
                     names=["doc_id", "n_shingles", "node", "signature", "sketch"],
                 )
@@ -102,13 +120,14 @@ def _likely_pairs(classes: DataFrame, least: float, partners: int) -> DataFrame:
                 if len(some) < 2 or (group[some] == group[some[0]]).all():
                     continue
                 some = some[np.argsort(node[some])]
-                alike = np.stack([np.count_nonzero(sketch[some] == s, axis=1) for s in sketch[some]]) / sketch.shape[1]
+                alike = _alike(sketch[some])
+                central = alike.mean(axis=0)
                 alike[(alike < least) | (group[some][:, None] == group[some])] = 0
                 for i, k in enumerate(some.tolist()):
                     if tried[k]:
                         alike[i, np.isin(node[some], tried[k])] = 0
-                # Near copies all turn to the same partner, the first of those that are surely alike.
-                alike[alike > 0.95] = 1
+                # Copies of one text are most alike to that text, so all turn to it first.
+                alike[alike > 0] += np.broadcast_to(central, alike.shape)[alike > 0]
                 best = np.argsort(-alike, axis=1, kind="stable")[:, :partners]
                 i, j = np.nonzero(np.take_along_axis(alike, best, axis=1))
                 a.append(node[some[i]])
@@ -125,14 +144,14 @@ def _likely_pairs(classes: DataFrame, least: float, partners: int) -> DataFrame:
     return rows.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _with_company(classes: DataFrame) -> DataFrame:
-    """The classes that share the region of at least one tree with another class."""
+def _mixed(classes: DataFrame) -> DataFrame:
+    """The classes that share the region of at least one tree with a class of another group."""
     regions = F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda t: F.xxhash64(t, F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * REGION))),
     )
-    rows = classes.select("node", F.explode(regions).alias("region"))
-    shared = rows.groupBy("region").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    rows = classes.select("node", "group", F.explode(regions).alias("region"))
+    shared = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     return classes.join(rows.join(shared, "region", "left_semi").select("node").distinct(), "node")
 
 
@@ -165,14 +184,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     signed = materialize(_sign(docs, shingle))
     classes = signed.where("node is not null and doc_id is not null").groupBy("node")
     classes = materialize(classes.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")))
-    close = materialize(_with_company(classes))
+    close = materialize(_mixed(classes.withColumn("group", F.col("node"))).drop("group"))
     sets = materialize(_sets(docs, close, shingle))
 
-    least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / len(_FACTORS))
+    least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / BINS)
     state = close.withColumn("group", F.col("node")).withColumn("tried", F.array().cast("array<bigint>"))
     tried, groups, partners = None, None, 1
     while True:
-        pairs = _likely_pairs(state, least, partners)
+        pairs = _likely_pairs(state if tried is None else _mixed(state), least, partners)
         pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("own")), "a")
         pairs = pairs.join(sets.select(F.col("node").alias("b"), "shingles"), "b")
         common = F.size(F.array_intersect("own", "shingles"))
