@@ -200,12 +200,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
         if fresh.isEmpty():
             break
         tried = fresh if tried is None else tried.union(fresh)
-        groups = connected_components(tried.where("linked"))
+        if groups is None or not fresh.where("linked").isEmpty():
+            groups = connected_components(tried.where("linked"))
         failed = tried.where("not linked")
         failed = failed.select("a", "b").union(failed.select("b", "a")).groupBy("a").agg(F.collect_set("b").alias("tried"))
         state = close.join(groups.withColumnRenamed("component", "group"), "node", "left").join(failed.withColumnRenamed("a", "node"), "node", "left")
         state = state.withColumn("group", F.coalesce("group", "node")).withColumn("tried", F.coalesce("tried", F.array().cast("array<bigint>")))
-        partners *= 4
+        partners *= 16
 
     named = classes.select("node", "first_id")
     if groups is not None:
