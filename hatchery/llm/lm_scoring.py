@@ -212,7 +212,7 @@ def fit_weights(docs: DataFrame, words: Vocabulary, n_docs: int) -> Weights:
     """Weights from a sample of about SAMPLE_TEXTS documents."""
     share = min(1.0, SAMPLE_TEXTS / max(n_docs, 1))
     sample = docs.select("text").where(F.pmod(F.xxhash64("text", F.lit("weights")), F.lit(1_000_000)) < share * 1_000_000)
-    sample = materialize(sample.repartition(TASKS, F.xxhash64("text")))
+    sample = materialize(sample).coalesce(TASKS)
     weights = Weights()
     for _ in range(ROUNDS):
         sent = sample.sparkSession.sparkContext.broadcast((words, weights))
