@@ -15,7 +15,6 @@ partners each time, until none is left to try.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -71,11 +70,17 @@ def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def _alike(sketch: np.ndarray) -> np.ndarray:
-    """The estimated share of common shingles, between all rows of a stretch."""
+def _alike(sketch: np.ndarray, similarity: float) -> np.ndarray:
+    """The estimated share of common shingles between all rows of a stretch; 0 if it is surely below `similarity`."""
     out = np.empty((len(sketch), len(sketch)))
+    filled = np.empty_like(out)
     for i, own in enumerate(sketch):
-        out[i] = np.count_nonzero((sketch == own) & (own > 0), axis=1) / np.count_nonzero(sketch | own, axis=1)
+        filled[i] = np.count_nonzero(sketch | own, axis=1)
+        out[i] = np.count_nonzero((sketch == own) & (own > 0), axis=1) / filled[i]
+    # The filled bins are a sample of the shingles, nearly all of them if there are few.
+    shingles = -BINS * np.log(np.maximum(1 - filled / BINS, 1e-9))
+    deviation = np.sqrt(similarity * (1 - similarity) * np.maximum(1 / filled - 1 / shingles, 0))
+    out[out < similarity - 4 * deviation - 0.01] = 0
     return out
 
 
@@ -102,7 +107,7 @@ def _sign(docs: DataFrame, shingle: int) -> DataFrame:
     )
 
 
-def _likely_pairs(classes: DataFrame, least: float, partners: int) -> DataFrame:
+def _likely_pairs(classes: DataFrame, similarity: float, partners: int) -> DataFrame:
     """Pairs (a, b) of classes that look alike, are in different groups and have not been tried."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +125,9 @@ def _likely_pairs(classes: DataFrame, least: float, partners: int) -> DataFrame:
                 if len(some) < 2 or (group[some] == group[some[0]]).all():
                     continue
                 some = some[np.argsort(node[some])]
-                alike = _alike(sketch[some])
+                alike = _alike(sketch[some], similarity)
                 central = alike.mean(axis=0)
-                alike[(alike < least) | (group[some][:, None] == group[some])] = 0
+                alike[group[some][:, None] == group[some]] = 0
                 for i, k in enumerate(some.tolist()):
                     if tried[k]:
                         alike[i, np.isin(node[some], tried[k])] = 0
@@ -187,11 +192,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     close = materialize(_mixed(classes.withColumn("group", F.col("node"))).drop("group"))
     sets = materialize(_sets(docs, close, shingle))
 
-    least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / BINS)
     state = close.withColumn("group", F.col("node")).withColumn("tried", F.array().cast("array<bigint>"))
     tried, groups, partners = None, None, 1
     while True:
-        pairs = _likely_pairs(state if tried is None else _mixed(state), least, partners)
+        pairs = _likely_pairs(state if tried is None else _mixed(state), similarity, partners)
         pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("own")), "a")
         pairs = pairs.join(sets.select(F.col("node").alias("b"), "shingles"), "b")
         common = F.size(F.array_intersect("own", "shingles"))
@@ -200,11 +204,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
         if fresh.isEmpty():
             break
         tried = fresh if tried is None else tried.union(fresh)
-        if groups is None or not fresh.where("linked").isEmpty():
+        found = not fresh.where("linked").isEmpty()
+        if groups is None or found:
             groups = connected_components(tried.where("linked"))
+        if partners >= NEIGHBOURS and not found:  # every likely partner has been tried
+            break
         failed = tried.where("not linked")
         failed = failed.select("a", "b").union(failed.select("b", "a")).groupBy("a").agg(F.collect_set("b").alias("tried"))
-        state = close.join(groups.withColumnRenamed("component", "group"), "node", "left").join(failed.withColumnRenamed("a", "node"), "node", "left")
+        # Whoever had a likely partner has tried one by now; the others are done.
+        likely = tried.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        state = close.join(likely, "node").join(groups.withColumnRenamed("component", "group"), "node", "left").join(failed.withColumnRenamed("a", "node"), "node", "left")
         state = state.withColumn("group", F.coalesce("group", "node")).withColumn("tried", F.coalesce("tried", F.array().cast("array<bigint>")))
         partners *= 16
 
