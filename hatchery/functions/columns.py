@@ -25,7 +25,7 @@ BUCKET_DELIVERED = "Delivered"
 HOME_LABEL = "Egg Factory"
 
 # Event times travel as text 'yyyy-MM-dd HH:mm:ss.SSS', always UTC.
-_EVENT_TIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,3})?$"
+_EVENT_TIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d{1,3})?\z"
 
 # White space as Java sees it plus Unicode's White_Space property, so that tabs,
 # line breaks, no-break spaces and the ideographic space all count as blank.

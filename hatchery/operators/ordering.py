@@ -3,8 +3,8 @@
 A window partitioned by a skewed key sends that key's rows to one task.  The
 operators here avoid that:
 
-* ``range_buckets`` cuts a total order into contiguous ranges from a bounded
-  sample, so a key with many rows spans many ranges.
+* ``range_buckets`` cuts a total order into contiguous ranges and stores the
+  rows with their range, so a key with many rows spans many ranges.
 * ``global_position`` numbers rows within each range and adds the row count
   of the ranges before it, a table with one row per range.
 * ``attach_next`` / ``attach_previous`` take the neighbour row within a range
@@ -19,93 +19,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from hatchery.session import default_partitions
+from hatchery.session import default_partitions, materialize
 
-# Inputs up to this many rows are ordered in a single bucket.
-SINGLE_BUCKET_ROWS = 50_000
 
-
-def _sort_keys(df: DataFrame, order: Sequence[str]) -> list[Column]:
-    """Order-preserving plain values for the sort columns: timestamps become
-    microseconds since the epoch, so boundaries travel as exact literals."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    keys = []
-    for c in order:
-        t = fields[c]
-        if isinstance(t, TimestampType):
-            keys.append(F.unix_micros(F.col(c)))
-        elif isinstance(t, TimestampNTZType):
-            keys.append(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(c)))
-        elif isinstance(t, DateType):
-            keys.append(F.unix_date(F.col(c)))
-        else:
-            keys.append(F.col(c))
-    return keys
-
-
-def _less(keys: list[Column], bound: tuple, i: int = 0) -> Column:
-    """Row < bound, lexicographic over ``keys`` with nulls first."""
-    if i == len(keys):
-        return F.lit(False)
-    k, b = keys[i], bound[i]
-    if b is None:
-        return F.when(k.isNull(), _less(keys, bound, i + 1)).otherwise(F.lit(False))
-    return (
-        F.when(k.isNull(), F.lit(True))
-        .when(k < F.lit(b), F.lit(True))
-        .when(k == F.lit(b), _less(keys, bound, i + 1))
-        .otherwise(F.lit(False))
-    )
-
-
-def _bucket_tree(keys: list[Column], bounds: list[tuple], lo: int, hi: int) -> Column:
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(_less(keys, bounds[mid - 1]), _bucket_tree(keys, bounds, lo, mid - 1)).otherwise(
-        _bucket_tree(keys, bounds, mid, hi)
-    )
-
-
-def _bucketed(df: DataFrame, order: Sequence[str], buckets: int | None, oversample: int = 32) -> tuple[DataFrame, int]:
-    """``range_buckets`` plus the number of buckets used."""
+def _bucketed(df: DataFrame, order: Sequence[str], buckets: int | None) -> tuple[DataFrame, int]:
+    """``range_buckets`` plus the largest number of buckets."""
     n = buckets or default_partitions(df.sparkSession)
-    keyed = df.select(*[k.alias(f"__k{i}") for i, k in enumerate(_sort_keys(df, order))])
-    names = [f"__k{i}" for i in range(len(order))]
-    bounds: list[tuple] = []
-    total = keyed.count() if n > 1 else 0
-    if total <= SINGLE_BUCKET_ROWS:
-        # Few enough rows for one task: no sample needed.
-        total = 0
-    if total > 0:
-        fraction = min(1.0, oversample * n / total)
-        sample = keyed.sample(False, fraction, seed=7).orderBy(*[F.col(c).asc_nulls_first() for c in names]).collect()
-        step = len(sample) / n
-        bounds = [tuple(sample[int(step * i)]) for i in range(1, n) if int(step * i) < len(sample)]
-    keys = _sort_keys(df, order)
-    bucket = _bucket_tree(keys, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    return df.withColumn("__bucket", bucket.cast("int")), len(bounds) + 1
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+    return materialize(ranged.withColumn("__bucket", F.spark_partition_id())), n
 
 
-def range_buckets(
-    df: DataFrame,
-    order: Sequence[str],
-    buckets: int | None = None,
-    oversample: int = 32,
-) -> DataFrame:
+def range_buckets(df: DataFrame, order: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Add ``__bucket``: contiguous ranges of the ascending, nulls-first order
     ``order``, of roughly equal size.
 
-    Boundaries come from a sample of about ``oversample`` rows per bucket, a
-    bounded amount collected once; the bucket is then a pure function of the
-    row, so every use and every recomputation of the result agrees.  Since the
-    order ends with a unique column, a key holding many rows spans many buckets.
+    A bucket is the partition that Spark's range partitioning gives a row.  The
+    rows are stored with it once, in the shared checkpoint folder, so every pass
+    over the result agrees.  Since the order ends with a unique column, a key
+    holding many rows spans many buckets.
     """
-    return _bucketed(df, order, buckets, oversample)[0]
+    return _bucketed(df, order, buckets)[0]
 
 
 def global_position(

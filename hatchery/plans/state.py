@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatchery.operators import ordering
-from hatchery.operators.latest import as_of, first_copies, latest_by_key
+from hatchery.operators.latest import as_of as rows_as_of
+from hatchery.operators.latest import first_copies, latest_by_key
 from hatchery.sources import tables
 
 ORDER_IDENTITY = ["order_id", "location", "event_time", "status", "courier", "distance"]
@@ -35,11 +36,11 @@ def current_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     return routes_now(tables.route_log(spark, base_dir))
 
 
-def orders_as_of(spark: SparkSession, base_dir: str, moment: dt.datetime | None = None) -> DataFrame:
-    """The order table as it stood at ``moment`` (default: now): the latest
+def orders_as_of(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The order table as it stood at ``as_of`` (default: now): the latest
     record per order among records ingested by then."""
-    when = F.lit(moment).cast("timestamp") if moment is not None else F.current_timestamp()
-    return latest_by_key(as_of(tables.order_log(spark, base_dir), "ingest_time", when), ["order_id"])
+    when = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    return latest_by_key(rows_as_of(tables.order_log(spark, base_dir), "ingest_time", when), ["order_id"])
 
 
 def dedupe_order_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,7 +67,16 @@ def _is_string(v: Column) -> Column:
 
 
 def _is_object(parsed: Column, value: Column) -> Column:
-    return parsed["_corrupt"].isNull() & parsed.isNotNull() & value.rlike(_ENDS_AN_OBJECT)
+    """Whether the text is one JSON object and nothing else.
+
+    The parser stops after the first value, so the text is also parsed as a part
+    of an array and of an object.  Whatever could follow the value in one of them
+    is an error in the other.
+    """
+    in_array = F.from_json(F.concat(F.lit("["), value, F.lit(",1]")), "array<string>")
+    in_object = F.from_json(F.concat(F.lit('{"v":'), value, F.lit(',"z":1}')), "z int")
+    alone = (F.size(in_array) == 2) & (F.get(in_array, F.lit(1)) == "1") & (in_object["z"] == 1)
+    return parsed["_corrupt"].isNull() & parsed.isNotNull() & value.rlike(_ENDS_AN_OBJECT) & F.coalesce(alone, F.lit(False))
 
 
 def _text(v: Column) -> Column:
@@ -80,7 +89,8 @@ def decode_orders(records: DataFrame) -> Decoded:
 
     Valid: a strict JSON object whose id, deliveryLocation and status are
     strings, status one of the four, and eventTime valid time text.  courier
-    is the first element of bunny; distance defaults to 0.  Deletions (null
+    is the first element of bunny; distance is 0 if missing or null, and null if
+    it is not a whole number.  Deletions (null
     values) are neither rows nor rejects.
     """
     live = records.filter(F.col("record_value").isNotNull())
@@ -102,7 +112,9 @@ def decode_orders(records: DataFrame) -> Decoded:
         event_time.alias("event_time"),
         F.when(_is_string(v["status"]), _text(v["status"])).alias("status"),
         courier.alias("courier"),
-        F.coalesce(F.try_variant_get(v["distance"], "$", "int"), F.lit(0)).alias("distance"),
+        F.when(F.coalesce(_json_type(v["distance"]), F.lit("VOID")) == "VOID", F.lit(0))
+        .otherwise(F.try_variant_get(v["distance"], "$", "int"))
+        .alias("distance"),
     )
     ok = (
         F.col("__object")
@@ -160,14 +172,14 @@ def decode_routes(records: DataFrame) -> Decoded:
     v = F.col("p")
     route_type = _json_type(v["route"])
     deletion = F.col("record_value").isNull()
+    route = F.try_variant_get(v["route"], "$", "array<string>")
     value_ok = (
         _is_object(v, F.col("record_value"))
         & _is_string(v["location"])
         & F.coalesce(route_type.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
+        & F.coalesce(F.forall(route, lambda street: street.isNotNull()), F.lit(False))
     )
-    marked = parsed.withColumn("__ok", deletion | value_ok).withColumn(
-        "route", F.when(~deletion, F.variant_get(v["route"], "$", "array<string>"))
-    )
+    marked = parsed.withColumn("__ok", deletion | value_ok).withColumn("route", F.when(~deletion, route))
     rows = marked.filter("__ok").select("log_partition", "log_offset", "location", "route")
     rejects = marked.filter(~F.col("__ok")).select("log_partition", "log_offset", "record_value")
     return Decoded(rows, rejects)

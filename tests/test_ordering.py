@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from hatchery.operators import ordering
 
 
-@pytest.fixture
-def many_buckets(monkeypatch):
-    monkeypatch.setattr(ordering, "SINGLE_BUCKET_ROWS", 0)
-
-
 @pytest.fixture(scope="module")
 def skewed(spark):
     rnd = random.Random(5)
@@ -30,14 +25,14 @@ def collect(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_global_position(spark, skewed, many_buckets):
+def test_global_position(spark, skewed):
     got = ordering.global_position(skewed, ["t", "seq"], "pos", buckets=7)
     want = skewed.withColumn("pos", F.row_number().over(Window.orderBy(F.col("t").asc_nulls_first(), "seq")))
     assert collect(got, ["seq", "pos"]) == collect(want, ["seq", "pos"])
 
 
 @pytest.mark.parametrize("step", [1, -1])
-def test_neighbours(spark, skewed, many_buckets, step):
+def test_neighbours(spark, skewed, step):
     fn = ordering.attach_next if step > 0 else ordering.attach_previous
     got = fn(skewed, ["k"], ["t", "seq"], ["seq", "d"], prefix="n_")
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), "seq")
@@ -46,7 +41,7 @@ def test_neighbours(spark, skewed, many_buckets, step):
     assert collect(got, ["seq", "n_seq", "n_d"]) == collect(want, ["seq", "n_seq", "n_d"])
 
 
-def test_clamped_sums(spark, skewed, many_buckets):
+def test_clamped_sums(spark, skewed):
     rows = skewed.filter(F.col("k").isNotNull())
     got = ordering.clamped_running_sum(rows, ["k"], "seq", "d", "load", buckets=6)
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
@@ -58,7 +53,7 @@ def test_clamped_sums(spark, skewed, many_buckets):
     assert collect(final, ["k", "load"]) == collect(last, ["k", "load"])
 
 
-def test_clamped_counter_matches_loop(spark, many_buckets):
+def test_clamped_counter_matches_loop(spark):
     # Every +1/-1 sequence up to length 10 for one key.
     import itertools
 
@@ -77,7 +72,7 @@ def test_clamped_counter_matches_loop(spark, many_buckets):
     assert got == expected
 
 
-def test_running_max_before(spark, skewed, many_buckets):
+def test_running_max_before(spark, skewed):
     rows = skewed.filter(F.col("t").isNotNull())
     got = ordering.running_max_before(rows, "seq", "t", "mx", buckets=5)
     w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hatchery.functions import format_event_time, parse_event_time
 from hatchery.plans import records
-from hatchery.sources import tables, topics
+from hatchery.sources import codecs, tables, topics
 from hatchery.sources.codecs import ORDERS_TOPIC
 from tests.oracle import assert_same, canonical, spark_rows
 
@@ -189,3 +189,18 @@ def test_upsert_durations_is_idempotent(spark, sf001):
     ids = merged.select("order_id")
     assert ids.distinct().count() == merged.count()
     assert stored.join(ids, "order_id", "left_anti").count() == 0
+
+
+def test_only_whole_json_objects_decode(spark):
+    """Order records made up for the test; only the first and the last are valid."""
+    good = '{"id":"a","deliveryLocation":"x","eventTime":"2024-01-01 00:00:00","status":"New"}'
+    values = [good, good + " " + good, good + " junk }", good + ',"q":{}', good + ",1] }", good.replace("00:00:00", "00:00:00\\n"), " " + good]
+    records = spark.createDataFrame([(0, i, '{"id":"a"}', v) for i, v in enumerate(values)], "log_partition int, log_offset long, record_key string, record_value string")
+    assert sorted(r.log_offset for r in codecs.decode_orders(records).rows.collect()) == [0, 6]
+
+
+def test_routes_need_street_names(spark):
+    routes = ["[]", '["a"]', "[null]", '["a",null]', '"a"']
+    rows = [(0, i, '{"location":"x"}', f'{{"location":"x","route":{r}}}') for i, r in enumerate(routes)]
+    records = spark.createDataFrame(rows, "log_partition int, log_offset long, record_key string, record_value string")
+    assert sorted(r.log_offset for r in codecs.decode_routes(records).rows.collect()) == [0, 1]
