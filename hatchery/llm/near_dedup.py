@@ -9,8 +9,8 @@ longer prefix in common where the region is dense.
 
 Documents with equal sets are one class from the start.  Candidates are then
 confirmed on their full sets.  A document first tries its likeliest partner;
-later passes look only at classes that are not in one group yet, and at more
-partners each time, until none is left to try.
+two later passes look only at classes that this did not join, at more partners
+and then at all that are left.
 """
 
 from __future__ import annotations
@@ -193,8 +193,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     sets = materialize(_sets(docs, close, shingle))
 
     state = close.withColumn("group", F.col("node")).withColumn("tried", F.array().cast("array<bigint>"))
-    tried, groups, partners = None, None, 1
-    while True:
+    tried, groups, later = None, None, False
+    for partners in (1, 16, NEIGHBOURS):  # the last pass tries every likely partner that is left
         pairs = _likely_pairs(state if tried is None else _mixed(state), similarity, partners)
         pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("own")), "a")
         pairs = pairs.join(sets.select(F.col("node").alias("b"), "shingles"), "b")
@@ -204,10 +204,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
         if fresh.isEmpty():
             break
         tried = fresh if tried is None else tried.union(fresh)
-        found = not fresh.where("linked").isEmpty()
-        if groups is None or found:
+        if groups is None:
             groups = connected_components(tried.where("linked"))
-        if partners >= NEIGHBOURS and not found:  # every likely partner has been tried
+        else:
+            later = True
+        if partners == NEIGHBOURS:
             break
         failed = tried.where("not linked")
         failed = failed.select("a", "b").union(failed.select("b", "a")).groupBy("a").agg(F.collect_set("b").alias("tried"))
@@ -215,7 +216,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
         likely = tried.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         state = close.join(likely, "node").join(groups.withColumnRenamed("component", "group"), "node", "left").join(failed.withColumnRenamed("a", "node"), "node", "left")
         state = state.withColumn("group", F.coalesce("group", "node")).withColumn("tried", F.coalesce("tried", F.array().cast("array<bigint>")))
-        partners *= 16
+
+    if later:
+        groups = connected_components(tried.where("linked"))
 
     named = classes.select("node", "first_id")
     if groups is not None:
