@@ -141,7 +141,7 @@ def _likely_pairs(classes: DataFrame, similarity: float, partners: int) -> DataF
             pairs = np.unique(np.sort(np.stack((np.concatenate(a), np.concatenate(b))), axis=0), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
-    trees = classes.select("*", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    trees = classes.select("*", F.explode("trees").alias("tree"))
     place = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH)))
     rows = trees.select(place.alias("place"), "sketch", "node", "group", "tried")
     # Partitions follow the order, so a dense region spreads over several.
@@ -150,14 +150,15 @@ def _likely_pairs(classes: DataFrame, similarity: float, partners: int) -> DataF
 
 
 def _mixed(classes: DataFrame) -> DataFrame:
-    """The classes that share the region of at least one tree with a class of another group."""
+    """The classes that share the region of a tree with a class of another group; `trees` lists those trees."""
     regions = F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda t: F.xxhash64(t, F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * REGION))),
     )
-    rows = classes.select("node", "group", F.explode(regions).alias("region"))
+    rows = classes.select("node", "group", F.posexplode(regions).alias("tree", "region"))
     shared = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return classes.join(rows.join(shared, "region", "left_semi").select("node").distinct(), "node")
+    trees = rows.join(shared, "region", "left_semi").groupBy("node").agg(F.collect_set("tree").alias("trees"))
+    return classes.join(trees, "node")
 
 
 def _sets(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
@@ -195,7 +196,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     state = close.withColumn("group", F.col("node")).withColumn("tried", F.array().cast("array<bigint>"))
     tried, groups, later = None, None, False
     for partners in (1, 16, NEIGHBOURS):  # the last pass tries every likely partner that is left
-        pairs = _likely_pairs(state if tried is None else _mixed(state), similarity, partners)
+        pairs = _likely_pairs(state if tried is None else _mixed(state.drop("trees")), similarity, partners)
         pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("own")), "a")
         pairs = pairs.join(sets.select(F.col("node").alias("b"), "shingles"), "b")
         common = F.size(F.array_intersect("own", "shingles"))
@@ -215,7 +216,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
         # Whoever had a likely partner has tried one by now; the others are done.
         likely = tried.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         state = close.join(likely, "node").join(groups.withColumnRenamed("component", "group"), "node", "left").join(failed.withColumnRenamed("a", "node"), "node", "left")
-        state = state.withColumn("group", F.coalesce("group", "node")).withColumn("tried", F.coalesce("tried", F.array().cast("array<bigint>")))
+        state = materialize(state.withColumn("group", F.coalesce("group", "node")).withColumn("tried", F.coalesce("tried", F.array().cast("array<bigint>"))))
 
     if later:
         groups = connected_components(tried.where("linked"))
