@@ -1,4 +1,4 @@
-"""Dispatch over time: successive rounds that carry their state.
+"""One step of the live dispatcher, which carries its state from step to step.
 
 ``dispatch_step`` folds one slice of the three logs into the state of the
 previous round and runs a round:
@@ -7,8 +7,10 @@ previous round and runs a round:
   seq; a null route deletes the location's route);
 * couriers this job allocated are released once ``hold_seconds`` have passed
   since their allocation;
-* Delivered records of the slice lower their location's load (never below 0);
-* EggIsReady records of the slice join the orders still pending;
+* Delivered records of orders that earlier rounds shipped lower their location's
+  load (never below 0);
+* EggIsReady records of the slice join the orders still pending, unless an
+  earlier round shipped the order;
 * the round ships what it can and everything else stays pending.
 
 Each step writes its state tables (pending, load, couriers, routes) and its
@@ -20,8 +22,6 @@ rounds produce the shipments.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +29,6 @@ from hatchery import schemas
 from hatchery.functions import DELIVERED, EGG_IS_READY, plus_seconds
 from hatchery.operators import dispatch as ops
 from hatchery.operators.latest import latest_by_key
-from hatchery.session import run_dir
-from hatchery.sources import tables
 
 PENDING = "order_id string, location string, event_time timestamp, seq long"
 LOAD = "location string, load long"
@@ -84,7 +82,12 @@ def dispatch_step(
         "allocated_at", F.when(due, F.lit(None).cast("timestamp")).otherwise(F.col("allocated_at"))
     )
 
-    delivered = orders.filter(F.col("status") == DELIVERED).groupBy("location").agg(F.count(F.lit(1)).alias("__n"))
+    if prev_round is None:
+        done = spark.createDataFrame([], "order_id string")
+    else:
+        shipped = spark.read.schema(SHIPPED + ", round long").parquet(f"{root}/shipped")
+        done = shipped.filter(F.col("round") < round_id).select("order_id")
+    delivered = orders.filter(F.col("status") == DELIVERED).join(done, "order_id", "left_semi").groupBy("location").agg(F.count(F.lit(1)).alias("__n"))
     load = (
         _read("load", LOAD)
         .join(delivered, "location", "full")
@@ -96,6 +99,7 @@ def dispatch_step(
     new_ready = latest_by_key(
         orders.filter(F.col("status") == EGG_IS_READY).select("order_id", "seq", "location", "event_time"), ["order_id"]
     )
+    new_ready = new_ready.join(done, "order_id", "left_anti")
     ready = pending.unionByName(new_ready.join(pending.select("order_id"), "order_id", "left_anti").select(*pending.columns))
 
     rnd = ops.dispatch_round(ready, current_routes, courier_state, load, max_load)
@@ -111,43 +115,3 @@ def dispatch_step(
     _write(rnd.load, "load")
     _write(couriers_after.select("courier", "location", "event_time", "seq", "allocated_at"), "couriers")
     _write(current_routes.select("location", "route", "route_length", "seq"), "routes")
-
-
-def round_boundaries(log: DataFrame, arrival: str, rounds: int) -> list[dt.datetime]:
-    """Arrival-time cut points splitting the log into ``rounds`` slices of
-    about equal size (from a bounded quantile sketch)."""
-    micros = log.select(F.unix_micros(arrival).alias("__us")).filter(F.col("__us").isNotNull())
-    qs = micros.approxQuantile("__us", [i / rounds for i in range(1, rounds)], 0.001)
-    top = micros.agg(F.max("__us")).first()[0]
-    cuts = sorted(set(int(q) for q in qs)) + ([int(top)] if top is not None else [])
-    return [dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=c) for c in cuts]
-
-
-def dispatch_replay(
-    spark: SparkSession,
-    base_dir: str,
-    rounds: int = 8,
-    max_load: int = 2,
-    hold_seconds: int = 8,
-    target: str | None = None,
-) -> DataFrame:
-    """Replay the logs as ``rounds`` successive dispatch rounds, sliced by
-    arrival time, and return every round's Shipped records with its round."""
-    target = target or run_dir(spark, "dispatch_replay")
-    order_log = tables.order_log(spark, base_dir).select("order_id", "seq", "location", "event_time", "status", "ingest_time")
-    courier_log = tables.courier_log(spark, base_dir)
-    route_log = tables.route_log(spark, base_dir)
-    cuts = round_boundaries(order_log, "ingest_time", rounds)
-    prev, lower = None, None
-    for r, upper in enumerate(cuts):
-        def slice_of(df):
-            upto = F.col("ingest_time") <= F.lit(upper).cast("timestamp")
-            return df.filter(upto if lower is None else upto & (F.col("ingest_time") > F.lit(lower).cast("timestamp")))
-
-        dispatch_step(
-            spark, target, r, prev, slice_of(order_log), slice_of(courier_log), slice_of(route_log),
-            F.lit(upper).cast("timestamp"), max_load, hold_seconds,
-        )
-        prev, lower = r, upper
-    shipped = spark.read.schema(SHIPPED + ", round int").parquet(f"{target}/shipped")
-    return shipped.select("round", *[c.split()[0] for c in SHIPPED.split(", ")])

@@ -1,6 +1,7 @@
-"""Dispatch over successive rounds, in batch and as a stream: the invariants
+"""The live dispatcher: the invariants
 of every round hold and no order ships twice."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -25,10 +26,15 @@ def check_rounds(spark, shipped, root, base, max_load, round_col):
     assert load.filter((F.col("load") < 0)).count() == 0
 
 
-def test_replay_rounds(spark, sf0001, scratch):
-    shipped = replay.dispatch_replay(spark, sf0001, rounds=4, max_load=2, target=scratch)
-    assert shipped.count() > 0
-    check_rounds(spark, shipped, scratch, sf0001, 2, "round")
+def test_order_sent_again_ships_once(spark, scratch):
+    # Rows made up for the test: the ready record of order "a" arrives in both rounds.
+    at = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame([("a", "x", at, "EggIsReady", 1)], "order_id string, location string, event_time timestamp, status string, seq long")
+    couriers = spark.createDataFrame([("c1", "", at, 1), ("c2", "", at, 2)], "courier string, location string, event_time timestamp, seq long")
+    routes = spark.createDataFrame([("x", 1, ["street"])], "location string, seq long, route array<string>")
+    for r in range(2):
+        replay.dispatch_step(spark, scratch, r, r - 1 if r else None, orders, couriers, routes, F.lit(at))
+    assert spark.read.schema(replay.SHIPPED).parquet(f"{scratch}/shipped").count() == 1
 
 
 def test_stream_dispatcher(spark, sf0001, scratch, tmp_path_factory):
