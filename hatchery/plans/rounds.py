@@ -32,16 +32,16 @@ def _round_of(moment: str, width: int) -> Column:
     return ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long")
 
 
-def _outcomes(waiting: DataFrame, routes: DataFrame, couriers: DataFrame, turns: int, max_load: int) -> DataFrame:
-    """What one round does with each waiting order.  couriers: courier and its position k, from 1."""
-    cap, n = max_load * turns, couriers.count()
+def _outcomes(waiting: DataFrame, routes: DataFrame, couriers: DataFrame, n: int, turns: int, max_load: int) -> DataFrame:
+    """What one round does with each waiting order.  couriers: n rows of courier and its position k, from 1."""
+    cap = max_load * turns
     # The place within a location comes from one order of all rows, so a large location spreads over tasks.
     placed = global_position(waiting.join(routes, "location"), ["location", "seq"], "place")
     first = placed.groupBy("location").agg(F.min("place").alias("first"))
     admitted = placed.join(first, "location").where(F.col("place") - F.col("first") < cap)
     paired = global_position(admitted, ["seq"], "k").where(F.col("k") <= n * turns)
     paired = paired.withColumn("k", (F.col("k") - 1) % max(n, 1) + 1).join(couriers, "k")
-    paired = materialize(paired.select(F.col("order_id").alias("id"), F.col("location").alias("place"), "courier", "distance", F.lit(True).alias("paired")))
+    paired = paired.select(F.col("order_id").alias("id"), F.col("location").alias("place"), "courier", "distance", F.lit(True).alias("paired"))
     full = paired.groupBy("place").agg(F.count("*").alias("taken"))
     known = routes.select("location", F.lit(True).alias("known")).join(full, F.col("location") == F.col("place"), "left").drop("place")
     outcome = (
@@ -72,17 +72,21 @@ def run_rounds(
     seen = orders.select("round").union(couriers.select("round")).union(routes.select("round")).where("round is not null").distinct()
     joins = {r[0] for r in names.select("since").distinct().collect()}
 
-    free, previous = None, None
+    changes = {r[0] for r in routes.select("round").distinct().collect()}
+
+    free, lengths, previous = None, None, None
     for r in sorted(x[0] for x in seen.collect()):
         if free is None or r in joins:
             free = materialize(global_position(names.where(F.col("since") <= r).select("courier"), ["courier"], "k"))
-        current = latest_by_key(routes.where(F.col("round") <= r).select("location", "seq", "route"), ["location"], deleted=F.col("route").isNull())
+            n = free.count()
+        if lengths is None or r in changes:
+            current = latest_by_key(routes.where(F.col("round") <= r).select("location", "seq", "route"), ["location"], deleted=F.col("route").isNull())
+            lengths = materialize(current.select("location", F.size("route").alias("distance")))
         waiting = spark.read.schema(WAITING + ", round long").parquet(f"{target}/ready").where(F.col("round") == r).drop("round")
         if previous is not None:
             left = spark.read.schema(OUTCOME).parquet(f"{target}/outcomes/round={previous}").where(F.col("outcome") != SHIPPED_OUTCOME)
             waiting = waiting.union(left.select(*waiting.columns))
-        lengths = materialize(current.select("location", F.size("route").alias("distance")))
-        _outcomes(waiting, lengths, free, round_seconds // hold_seconds, max_load).write.mode("overwrite").parquet(f"{target}/outcomes/round={r}")
+        _outcomes(waiting, lengths, free, n, round_seconds // hold_seconds, max_load).write.mode("overwrite").parquet(f"{target}/outcomes/round={r}")
         previous = r
     if previous is None:
         return spark.createDataFrame([], "round_end timestamp, " + OUTCOME)
