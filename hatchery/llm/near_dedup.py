@@ -11,6 +11,10 @@ Documents with equal sets are one class from the start.  Candidates are then
 confirmed on their full sets.  A document first tries its likeliest partner;
 two later passes look only at classes that this did not join, at more partners
 and then at all that are left.
+
+These passes see a dense region in stretches, which part some pairs.  So each class
+of such a region is then compared with the region's best linked class, the likely
+original of its copies, and what is still apart with the whole region.
 """
 
 from __future__ import annotations
@@ -19,7 +23,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hatchery.llm.components import connected_components
@@ -33,6 +38,8 @@ DEPTH = 8  # values of each tree's signature
 REGION = 2  # leading values that documents must share to be compared
 BINS = 256  # of the sketch that estimates how alike two sets are
 NEIGHBOURS = 512  # documents of one stretch of an order that are compared with each other
+DENSE = 64  # classes from which on a region may lie in several stretches or partitions
+TILE = 1024  # classes of a dense region that one comparison takes from each side
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -149,13 +156,18 @@ def _likely_pairs(classes: DataFrame, similarity: float, partners: int) -> DataF
     return rows.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _mixed(classes: DataFrame) -> DataFrame:
-    """The classes that share the region of a tree with a class of another group; `trees` lists those trees."""
+def _regions(classes: DataFrame) -> DataFrame:
+    """node, group, tree and region of each class in each tree."""
     regions = F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda t: F.xxhash64(t, F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * REGION))),
     )
-    rows = classes.select("node", "group", F.posexplode(regions).alias("tree", "region"))
+    return classes.select("node", "group", F.posexplode(regions).alias("tree", "region"))
+
+
+def _mixed(classes: DataFrame) -> DataFrame:
+    """The classes that share the region of a tree with a class of another group; `trees` lists those trees."""
+    rows = _regions(classes)
     shared = rows.groupBy("region").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     trees = rows.join(shared, "region", "left_semi").groupBy("node").agg(F.collect_set("tree").alias("trees"))
     return classes.join(trees, "node")
@@ -178,6 +190,110 @@ def _sets(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node bigint, shingles array<int>").dropDuplicates(["node"])
 
 
+def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) with `linked`: whether their full sets are alike enough."""
+    pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("own")), "a")
+    pairs = pairs.join(sets.select(F.col("node").alias("b"), "shingles"), "b")
+    common = F.size(F.array_intersect("own", "shingles"))
+    union = F.size("own") + F.size("shingles") - common
+    return materialize(pairs.select("a", "b", (100 * common >= round(100 * similarity) * union).alias("linked")))
+
+
+def _dense(rows: DataFrame) -> DataFrame:
+    """Dense regions with several groups: the number of classes, the largest group, and how many are in others."""
+    sizes = rows.groupBy("region", "group").count().groupBy("region")
+    dense = sizes.agg(F.sum("count").alias("n"), F.max_by("group", "count").alias("main"), F.max("count").alias("most"))
+    return materialize(dense.where((F.col("n") > DENSE) & (F.col("most") < F.col("n"))).select("region", "n", "main", (F.col("n") - F.col("most")).alias("others")))
+
+
+def _pairs_with_hubs(rows: DataFrame, dense: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each class of a dense region and the class there that has the most links."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    hubs = rows.join(dense.select("region"), "region", "left_semi").join(degrees, "node").groupBy("region")
+    hubs = hubs.agg(F.max_by(F.struct("node", "group"), F.struct("count", "node")).alias("hub"))
+    apart = rows.join(hubs, "region").where("group <> hub.group")
+    return apart.selectExpr("least(node, hub.node) as a", "greatest(node, hub.node) as b").distinct()
+
+
+def _common(own: pa.ListArray, other: pa.ListArray) -> np.ndarray:
+    """The number of shingles that each set of `own` shares with each of `other`."""
+    sides = [(x.flatten().to_numpy(), np.repeat(np.arange(len(x)), x.value_lengths().to_numpy()), len(x)) for x in (own, other)]
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    out = np.zeros((len(own), len(other)), np.float32)
+    for at in range(0, len(shared), 4096):
+        keys, has = shared[at : at + 4096], []
+        for values, row, n in sides:
+            place = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
+            found = keys[place] == values
+            has.append(np.zeros((n, len(keys)), np.float32))
+            has[-1][row[found], place[found]] = 1
+        out += has[0] @ has[1].T
+    return out
+
+
+def _links_between(rows: pa.Table, similarity: float) -> pa.Table:
+    """Links (a, b) that join all classes which links between the two sides of a tile join."""
+    own, other = (rows.filter(x).combine_chunks() for x in (rows["own_side"], pc.invert(rows["own_side"])))
+    a, b = [], []
+    if len(own) and len(other):
+        sets = [x["shingles"].combine_chunks() for x in (own, other)]
+        common = _common(*sets)
+        union = np.add.outer(*[x.value_lengths().to_numpy() for x in sets]) - common
+        linked = (100 * common >= round(100 * similarity) * union) & (own["group"].to_numpy()[:, None] != other["group"].to_numpy())
+        nodes, joined = other["node"].to_numpy(), np.arange(len(other))
+        for node, row in zip(own["node"].to_numpy(), linked):
+            at = np.flatnonzero(row)
+            parts, first = np.unique(joined[at], return_index=True)
+            if len(at):
+                joined[np.isin(joined, parts)] = parts[0]
+            a += [node] * len(first)
+            b += nodes[at[first]].tolist()
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_of_the_rest(rows: DataFrame, dense: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) of all classes outside a dense region's largest group with the whole region, in tiles."""
+    tiles = dense.select("region", "main", F.ceil(F.col("others") / TILE).alias("owns"), F.ceil(F.col("n") / TILE).alias("others"))
+    rows = rows.join(tiles, "region").join(sets, "node")
+    place = F.xxhash64("node")
+
+    def side(rows: DataFrame, own: Column, other: Column, own_side: bool) -> DataFrame:
+        rows = rows.withColumn("own", own).withColumn("other", other)
+        return rows.select("region", "own", "other", F.lit(own_side).alias("own_side"), "node", "group", "shingles")
+
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+
+    both = side(rows.where("group <> main"), F.pmod(place, "owns"), each("others"), True)
+    both = both.union(side(rows, each("owns"), F.pmod(place, "others"), False))
+    return both.groupBy("region", "own", "other").applyInArrow(lambda tile: _links_between(tile, similarity), "a bigint, b bigint")
+
+
+def _with_groups(classes: DataFrame, groups: DataFrame | None) -> DataFrame:
+    if groups is None:
+        return classes.withColumn("group", F.col("node"))
+    return classes.join(groups.withColumnRenamed("component", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _join_dense_regions(close: DataFrame, sets: DataFrame, links: DataFrame | None, similarity: float) -> DataFrame | None:
+    """The groups (node, component) by links, and by those within dense regions between groups that are still apart."""
+    close, groups = close.select("node", "signature"), None if links is None else connected_components(links)
+    rows = _regions(materialize(_with_groups(close, groups)))
+    dense = _dense(rows)
+    if links is not None and not dense.isEmpty():
+        found = _compare(_pairs_with_hubs(rows, dense, links), sets, similarity).where("linked").select("a", "b")
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links)
+            rows = _regions(materialize(_with_groups(close, groups)))
+            dense = _dense(rows)
+    if not dense.isEmpty():
+        found = materialize(_links_of_the_rest(rows, dense, sets, similarity))
+        if not found.isEmpty():
+            groups = connected_components(found if links is None else links.union(found))
+    return groups
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every row of docs.
 
@@ -194,21 +310,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     sets = materialize(_sets(docs, close, shingle))
 
     state = close.withColumn("group", F.col("node")).withColumn("tried", F.array().cast("array<bigint>"))
-    tried, groups, later = None, None, False
+    tried, groups = None, None
     for partners in (1, 16, NEIGHBOURS):  # the last pass tries every likely partner that is left
         pairs = _likely_pairs(state if tried is None else _mixed(state.drop("trees")), similarity, partners)
-        pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("own")), "a")
-        pairs = pairs.join(sets.select(F.col("node").alias("b"), "shingles"), "b")
-        common = F.size(F.array_intersect("own", "shingles"))
-        union = F.size("own") + F.size("shingles") - common
-        fresh = materialize(pairs.select("a", "b", (100 * common >= round(100 * similarity) * union).alias("linked")))
+        fresh = _compare(pairs, sets, similarity)
         if fresh.isEmpty():
             break
         tried = fresh if tried is None else tried.union(fresh)
         if groups is None:
             groups = connected_components(tried.where("linked"))
-        else:
-            later = True
         if partners == NEIGHBOURS:
             break
         failed = tried.where("not linked")
@@ -218,8 +328,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
         state = close.join(likely, "node").join(groups.withColumnRenamed("component", "group"), "node", "left").join(failed.withColumnRenamed("a", "node"), "node", "left")
         state = materialize(state.withColumn("group", F.coalesce("group", "node")).withColumn("tried", F.coalesce("tried", F.array().cast("array<bigint>"))))
 
-    if later:
-        groups = connected_components(tried.where("linked"))
+    groups = _join_dense_regions(close, sets, None if tried is None else tried.where("linked").select("a", "b"), similarity)
 
     named = classes.select("node", "first_id")
     if groups is not None:

@@ -143,6 +143,32 @@ def test_near_duplicates(docs):
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_thousands_of_copies_linked_only_through_their_original(spark):
+    """Each copy changes other words, so two copies are less alike than the limit."""
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 5001):
+        copy = list(original)
+        for k in range(4):
+            copy[rng.randrange(75 * k + 5, 75 * k + 70)] = f"x{i}n{k}"
+        rows.append((i, " ".join(copy)))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string").repartition(8), 0.85)
+    assert found.where("component_id <> 0").count() == 0
+
+
+def test_dense_regions_are_compared_as_a_whole(spark, monkeypatch):
+    """Pairs of like texts among many that are not alike enough, without any link to start from."""
+    monkeypatch.setattr(near_dedup, "TILE", 50)
+    rng = random.Random(9)
+    sets = [sorted({*range(100), *rng.sample(range(1000, 9000), 40)}) for _ in range(150)]
+    sets += [[*s[:-1], 9001] for s in sets[:30]]
+    rows = spark.createDataFrame([(i, i, 7, s) for i, s in enumerate(sets)], "node bigint, group bigint, region bigint, shingles array<int>")
+    regions = rows.drop("shingles")
+    links = near_dedup._links_of_the_rest(regions, near_dedup._dense(regions), rows.select("node", "shingles"), 0.85)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 150) for i in range(30)}
+
+
 def test_language_model_scores(docs):
     words = {i: [*WORD.findall(lower(t)), None] for i, t in docs.select("doc_id", "text").collect()}
     held = {i for i in words if zlib.crc32(str(i).encode()) % 7 == 2}
