@@ -6,10 +6,10 @@ softmax has three factors.  It predicts a class, then an outcome within the
 class; an outcome is one frequent word, or all rarer words with like endings,
 which share its probability by their counts.
 
-Counts cover every training document.  Rare words have too many to send to each
-task, so the words go to the partition that counts them, and come back as a sum
-for each document.  The feature weights are fitted to a bounded sample: tasks take
-gradient steps on their own documents, and their weights are averaged.
+Counts and feature weights cover every training document.  Rare words have too
+many counts to send to each task, so the words go to the partition that counts
+them, and come back as a sum for each document.  For the feature weights, tasks
+take gradient steps on their own documents, and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ ENDINGS = 64  # groups of rarer words
 FREQUENT = CLASSES * MEMBERS - ENDINGS
 PAIR_FEATURES = 4096
 MEMBER_FEATURES = 1 << 15
-SAMPLE_TEXTS = 4000  # bound on the documents that the feature weights are fitted to
-TASKS = 4
+TOKENS_PER_TASK = 4_000_000  # that one set of weights is fitted to before the sets are averaged
+LEAST_TASKS = 4
+WEIGHT_BLOCKS = 64  # parts in which the sets are averaged
 ROUNDS = 2
 STEP = 0.15
 
@@ -157,6 +158,18 @@ class Weights:
         self.levels = [np.zeros((1 + 3 * outcomes + PAIR_FEATURES, CLASSES), np.float32), np.zeros((MEMBER_FEATURES, MEMBERS), np.float32)]
         self.squares = [np.full((len(w), 1), 1.0, np.float32) for w in self.levels]
 
+    def flat(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for x in (*self.levels, *self.squares)])
+
+    @classmethod
+    def from_flat(cls, values: np.ndarray) -> Weights:
+        out = cls()
+        arrays = [*out.levels, *out.squares]
+        parts = np.split(values.astype(np.float32), np.cumsum([x.size for x in arrays])[:-1])
+        shaped = [part.reshape(x.shape) for part, x in zip(parts, arrays)]
+        out.levels, out.squares = shaped[:2], shaped[2:]
+        return out
+
     @staticmethod
     def features(outcomes: np.ndarray, offsets: np.ndarray, end: int) -> list[np.ndarray]:
         """Rows of the class weights for each token: the bias, the three words before, and the last two together."""
@@ -208,36 +221,43 @@ class Weights:
                     self.levels[level][known] -= STEP * gradient / np.sqrt(self.squares[level][known])
 
 
-def fit_weights(docs: DataFrame, words: Vocabulary, n_docs: int) -> Weights:
-    """Weights from a sample of about SAMPLE_TEXTS documents."""
-    share = min(1.0, SAMPLE_TEXTS / max(n_docs, 1))
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text", F.lit("weights")), F.lit(1_000_000)) < share * 1_000_000)
-    sample = materialize(sample).coalesce(TASKS)
-    weights = Weights()
+def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The average of each block of weights, by the tokens that each task has seen."""
+    totals: dict[int, tuple[float, np.ndarray]] = {}
+    for batch in batches:
+        for part, seen, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), unpack(batch.column(2), np.float32)):
+            before = totals.get(part, (0.0, 0.0))
+            totals[part] = before[0] + seen, before[1] + seen * values.astype(float)
+    for part, (seen, total) in totals.items():
+        raw = pa.array([(total / seen).astype(np.float32).tobytes()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([seen]), raw], names=["part", "seen", "weights"])
+
+
+def fit_weights(docs: DataFrame, words: Vocabulary) -> Weights:
+    """Weights from all docs.  The number of tasks follows that of the tokens."""
+    docs = docs.select("text").coalesce(max(LEAST_TASKS, words.tokens // TOKENS_PER_TASK))
+    columns, weights = "part int, seen double, weights binary", Weights()
     for _ in range(ROUNDS):
-        sent = sample.sparkSession.sparkContext.broadcast((words, weights))
+        sent = docs.sparkSession.sparkContext.broadcast((words, weights.flat()))
 
         def learn(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            known, own = sent.value
-            seen = 0
+            known, start = sent.value
+            own, seen = Weights.from_flat(start), 0  # a copy, since later tasks get the same broadcast
             for batch in batches:
                 for block in blocks(batch, "text"):
                     hashes, offsets = _tokens(Texts.of(block.column(0)))
                     own.learn(known.outcome(hashes)[0], offsets, known.end_outcome)
                     seen += len(hashes)
             if seen:
-                raw = [pa.array([x.tobytes()], pa.binary()) for x in (*own.levels, *own.squares)]
-                yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), *raw], names=["seen", "w0", "w1", "s0", "s1"])
+                raw = pa.array([x.tobytes() for x in np.array_split(own.flat(), WEIGHT_BLOCKS)], pa.binary())
+                part = pa.array(np.arange(WEIGHT_BLOCKS, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([part, pa.array(np.full(WEIGHT_BLOCKS, float(seen))), raw], names=["part", "seen", "weights"])
 
-        results = sample.mapInArrow(learn, "seen double, w0 binary, w1 binary, s0 binary, s1 binary").toArrow()  # TASKS rows at most
-        if not results.num_rows:
+        averages = by_part(docs.mapInArrow(learn, columns), WEIGHT_BLOCKS).mapInArrow(_average, columns).toArrow()  # one set of weights
+        if not averages.num_rows:
             break
-        seen = results["seen"].to_numpy()
-        averages = [np.average(np.stack(unpack(results[c].combine_chunks(), np.float32)), axis=0, weights=seen).astype(np.float32) for c in ("w0", "w1", "s0", "s1")]
-        fresh = Weights()
-        fresh.levels = [a.reshape(w.shape) for a, w in zip(averages[:2], weights.levels)]
-        fresh.squares = [a.reshape(w.shape) for a, w in zip(averages[2:], weights.squares)]
-        weights = fresh
+        averages = averages.sort_by("part")
+        weights = Weights.from_flat(np.concatenate(unpack(averages["weights"].combine_chunks(), np.float32)))
     return weights
 
 
@@ -256,8 +276,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     learned = docs.where("in_training")
     counted = materialize(count_words(learned, parts))
     words = _vocabulary(counted)
-    ends = int(words.counts[at]) if (at := int(words.frequent.find(np.array([_END]))[0])) >= 0 else 0
-    sent = docs.sparkSession.sparkContext.broadcast((words, fit_weights(learned, words, ends)))
+    sent = docs.sparkSession.sparkContext.broadcast((words, fit_weights(learned, words)))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights = sent.value
