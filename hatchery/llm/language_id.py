@@ -33,15 +33,19 @@ _LATER_BYTES = byte_set((0x80, 0xBF))
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Lower-case letters map to themselves, everything else to a space.  Rare scripts beyond 16 bits share one code."""
+    """Lower-case letters map to themselves, everything else to a space.  Characters beyond 16 bits share one code."""
     table = [ord(c.lower()[0]) if (c := chr(i)).isalpha() else SPACE for i in range(0x10000)]
     return np.array([*table, 0xFFFF], np.uint64)
 
 
 def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all letters, with one space between words and ORDER - 1 before each text; offsets of the texts."""
-    codes = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    codes = _letters()[np.minimum(codes, 0x10000)]
+    points = np.frombuffer(texts.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    codes = _letters()[np.minimum(points, 0x10000)]
+    far = np.flatnonzero(points >= 0x10000)
+    distinct, place = np.unique(points[far], return_inverse=True)
+    other = np.array([not chr(c).isalpha() for c in distinct.tolist()], bool)
+    codes[far[other[place]]] = SPACE
     offsets = np.concatenate(([0], np.cumsum(~_LATER_BYTES[texts.data])))[texts.offsets]
     keep = codes != SPACE
     keep[:-1] |= codes[1:] != SPACE
