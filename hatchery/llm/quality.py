@@ -63,15 +63,19 @@ _LINE = ~byte_set((0x0A, 0x0A))
 
 
 def compression_ratios(texts: Texts, chunk: int = CHUNK_BYTES, level: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each text: the ratio of the whole, and the least and the greatest ratio of its full chunks (NaN without any)."""
+    """Of each text: the ratio of the whole, and the least and the greatest ratio of its chunks (NaN if it is shorter than one).
+
+    The last chunk ends with the text, so it may overlap the one before.
+    """
     squeeze = zstandard.ZstdCompressor(level=level, write_content_size=False).compress
     view = memoryview(np.ascontiguousarray(texts.data))
     whole, least, most = (np.full(len(texts), np.nan) for _ in range(3))
     for i, (start, end) in enumerate(zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())):
         if end > start:
             whole[i] = len(squeeze(view[start:end])) / (end - start)
-        if end - start >= 2 * chunk:
-            parts = [len(squeeze(view[at : at + chunk])) / chunk for at in range(start, end - chunk + 1, chunk)]
+        if end - start >= chunk:
+            places = [*range(start, end - chunk, chunk), end - chunk]
+            parts = [len(squeeze(view[at : at + chunk])) / chunk for at in places]
             least[i], most[i] = min(parts), max(parts)
     return whole, least, most
 
