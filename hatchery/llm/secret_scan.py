@@ -37,19 +37,27 @@ FEATURES = (
 
 
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """doc_id, value, before and after of each distinct finding in a text, with the characters around its first occurrence."""
+    """doc_id, value, start, before and after of each finding in a text: its place, and the characters around it."""
     t = F.col(text)
-    values = F.array_distinct(F.filter(F.regexp_extract_all(t, F.lit(_CANDIDATE), F.lit(0)), lambda v: v.rlike("[0-9]")))
-
-    def around(value: Column) -> Column:
-        start = F.instr(t, value)
+    rows = docs.where(t.rlike(_CANDIDATE)).select("doc_id", F.regexp_extract_all(t, F.lit(_CANDIDATE), F.lit(0)).alias("values"), F.split(t, _CANDIDATE).alias("gaps"))
+    # The text is gap, value, gap, value, ..., gap.
+    lengths = F.zip_with("gaps", "values", lambda gap, value: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(value), F.lit(0)).alias("value")))
+    begin = F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("starts"))
+    starts = F.aggregate(
+        lengths, begin,
+        lambda at, n: F.struct((at["next"] + n["gap"] + n["value"]).alias("next"), F.concat(at["starts"], F.array(at["next"] + n["gap"])).alias("starts")),
+    )["starts"]
+
+    def around(value: Column, i: Column) -> Column:
+        earlier = F.when(i > 0, F.concat(F.get("gaps", i - 1), F.get("values", i - 1))).otherwise("")
+        later = F.concat(F.get("gaps", i + 1), F.coalesce(F.get("values", i + 1), F.lit("")))
         return F.struct(
-            value.alias("value"), start.alias("start"),
-            F.substring(t, F.greatest(start - 40, F.lit(1)), F.least(start - 1, F.lit(40))).alias("before"),
-            F.substring(t, start + F.length(value), F.lit(16)).alias("after"),
+            value.alias("value"), F.get("starts", i).alias("start"),
+            F.right(F.concat(earlier, F.get("gaps", i)), F.lit(40)).alias("before"), F.left(later, F.lit(16)).alias("after"),
         )
 
-    return docs.select("doc_id", F.explode(F.transform(values, around)).alias("f")).select("doc_id", "f.*")
+    found = rows.withColumn("starts", starts).select("doc_id", F.explode(F.transform("values", around)).alias("f")).select("doc_id", "f.*")
+    return found.where(F.col("value").rlike("[0-9]"))
 
 
 def common_words(docs: DataFrame, text: str = "text", texts: int = DICTIONARY_TEXTS, words: int = DICTIONARY_WORDS) -> list[str]:
@@ -112,15 +120,18 @@ def judge(findings: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", labelled: DataFrame | None = None) -> DataFrame:
-    """Every finding in docs with its features, `probability` and `is_secret`.
+    """Each distinct finding of a document with its first `start`, `probability` and `is_secret`.
+
+    Every occurrence is judged by the text around it, and the likeliest one counts.
 
     labelled: findings with value, before and label (1 or 0), as found by
     `find_candidates`; without it, labels come from the findings' formats.  Null
-    and empty texts have no findings; rows without a doc_id keep theirs.
+    and empty texts have no findings; rows without a doc_id count as one document.
     """
     findings = materialize(with_features(find_candidates(docs, text), words := common_words(docs, text)))
     model = learn_findings(format_labels(findings) if labelled is None else with_features(labelled, words))
-    return judge(findings, model).withColumn("is_secret", F.col("probability") >= 0.5)
+    values = judge(findings, model).groupBy("doc_id", "value").agg(F.min("start").alias("start"), F.max("probability").alias("probability"))
+    return values.withColumn("is_secret", F.col("probability") >= 0.5)
 
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -136,5 +147,5 @@ def secret_report(docs: DataFrame) -> DataFrame:
     """One row for each distinct finding of a document, with a digest in place of its value."""
     found = scan_secrets(docs)
     return found.select(
-        "doc_id", "start", F.col("length").cast("int").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret"
+        "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret"
     )
