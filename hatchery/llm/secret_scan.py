@@ -1,6 +1,7 @@
 """Find credentials in texts and tell them from harmless strings.
 
-Any long run of key characters with a digit is a finding.  Most findings are
+Findings are long runs of key characters with a digit or in an issuer's format, and
+whatever is assigned to a name such as password or token.  Most findings are
 numbers, identifiers or paths, so a random forest judges them by length,
 character transitions, how much of them common words cover, and the path and
 words beside them.  It learns from labelled findings.  Where no one has labelled
@@ -24,15 +25,20 @@ DICTIONARY_TEXTS = 2_000  # bound on the texts, and
 DICTIONARY_WORDS = 400  # on the words, of the dictionary
 REDACTED = "[SECRET]"
 
-_CANDIDATE = r"(?<![A-Za-z0-9_+/\-])[A-Za-z0-9_+/\-]{16,}+={0,2}"
-_SECRET_NAMES = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|credential|bearer|auth)\W{0,6}$"
+_NAMES = "token|secret|passwd|password|pwd|api.?key|access.?key|credential|bearer|auth"
+_SECRET_NAMES = rf"(?i)({_NAMES})\W{{0,6}}$"
+_ASSIGNED = r"[=:]\s{0,3}[\"'`]?$"
+# A quoted value goes to its closing quote, another one to the next space.
+_VALUE = r"""(?:(?<=")[^"\r\n]{6,}+(?=")|(?<=')[^'\r\n]{6,}+(?=')|(?<=`)[^`\r\n]{6,}+(?=`)|[^\s"'`]\S{4,}[^\s"'`,;)\]}])"""
+_ASSIGNED_VALUE = rf"""(?<=[=:\s"'`])(?=\S)(?<=[=:]\s{{0,3}}["'`]?)(?<=(?i:{_NAMES})\W{{0,6}}){_VALUE}"""
+_CANDIDATE = rf"{_ASSIGNED_VALUE}|(?<![A-Za-z0-9_+/\-])[A-Za-z0-9_+/\-]{{16,}}+={{0,2}}"
 _PLAIN_NAMES = r"(?i)(sha\d*|md5|commit|checksum|digest|hash|uuid|isbn|order|invoice|phone|card|id)\W{0,6}$"
 _ISSUED = r"^((AKIA|ASIA)[A-Z0-9]{16,17}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9\-]{20,}|(sk|rk)_live_[A-Za-z0-9]{20,})$"
 _UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 
 FEATURES = (
     "length", "digits", "transitions", "case_changes", "distinct_share", "hex_only", "word_share",
-    "in_path", "assigned", "secret_name", "plain_name",
+    "in_path", "assigned", "secret_name", "plain_name", "issued",
 )
 
 
@@ -57,7 +63,8 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         )
 
     found = rows.withColumn("starts", starts).select("doc_id", F.explode(F.transform("values", around)).alias("f")).select("doc_id", "f.*")
-    return found.where(F.col("value").rlike("[0-9]"))
+    assigned = F.col("before").rlike(_SECRET_NAMES) & F.col("before").rlike(_ASSIGNED)
+    return found.where(F.col("value").rlike("[0-9]") | F.col("value").rlike(_ISSUED) | assigned)
 
 
 def common_words(docs: DataFrame, text: str = "text", texts: int = DICTIONARY_TEXTS, words: int = DICTIONARY_WORDS) -> list[str]:
@@ -78,6 +85,7 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "assigned": before.rlike(r"[=:]\s*[\"'`]?$"),
         "secret_name": before.rlike(_SECRET_NAMES),
         "plain_name": before.rlike(_PLAIN_NAMES),
+        "issued": v.rlike(_ISSUED),
     }
     numbers = {
         "length": size,
