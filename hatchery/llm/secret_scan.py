@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from hatchery.session import materialize
 
 LEARNED_FINDINGS = 20_000  # bound on the labelled findings that the forest learns from
-DICTIONARY_TEXTS = 2_000  # bound on the texts, and
-DICTIONARY_WORDS = 400  # on the words, of the dictionary
+DICTIONARY_WORDS = 400  # bound on the words of the dictionary
 REDACTED = "[SECRET]"
 
 _NAMES = "token|secret|passwd|password|pwd|api.?key|access.?key|credential|bearer|auth"
@@ -67,11 +66,9 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.where(F.col("value").rlike("[0-9]") | F.col("value").rlike(_ISSUED) | assigned)
 
 
-def common_words(docs: DataFrame, text: str = "text", texts: int = DICTIONARY_TEXTS, words: int = DICTIONARY_WORDS) -> list[str]:
-    """The words of three letters or more that the most texts of a bounded sample use."""
-    total = docs.count()
-    sample = docs.where(F.pmod(F.xxhash64(text, F.lit("dictionary")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, texts / max(total, 1))))
-    found = sample.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\b[a-z]{3,12}\b"), F.lit(0)))).alias("word"))
+def common_words(docs: DataFrame, text: str = "text", words: int = DICTIONARY_WORDS) -> list[str]:
+    """The words of three letters or more that the most texts use."""
+    found = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\b[a-z]{3,12}\b"), F.lit(0)))).alias("word"))
     return [r["word"] for r in found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
