@@ -13,8 +13,10 @@ from hatchery.llm import (
     near_dedup,
     quality,
     secret_scan,
+    source_divergence,
     substring_dedup,
     token_store,
+    toxicity,
     url_rules,
 )
 from hatchery.llm.bpe import encoding_report
@@ -81,3 +83,13 @@ def store_tokens(spark: SparkSession, base_dir: str, tokenizers: str | None = No
 def judge_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's URL is allowed."""
     return url_rules.allowed_pages(read_table(spark, base_dir, "pages"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, also in disguised spelling."""
+    return toxicity.toxicity_report(_documents(spark, base_dir), read_table(spark, base_dir, "labels"))
+
+
+def source_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources of its language."""
+    return source_divergence.divergence(_documents(spark, base_dir))
