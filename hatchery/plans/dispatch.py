@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hatchery.operators import dispatch as ops
 from hatchery.operators.latest import latest_by_key
 from hatchery.plans.state import routes_now
-from hatchery.sources import tables
+from hatchery.session import run_dir
+from hatchery.sources import codecs, logs, tables
 
 DEFAULT_MAX_LOAD = 2
 
@@ -96,6 +97,25 @@ def release_due(
     return ops.release_due(_couriers(spark, base_dir), moment, hold_seconds)
 
 
+def dispatch_round_records(
+    spark: SparkSession, base_dir: str, target: str | None = None, run_id: int | str = 0, max_load: int = DEFAULT_MAX_LOAD
+) -> DataFrame:
+    """Write one round back to the logs and return the records written.
+
+    Shipments go to the order log and allocations to the courier log, both under
+    ``target``, in one commit: a retry with the same ``run_id`` leaves one copy of each.
+    """
+    target = target or run_dir(spark, "dispatch_round_records")
+    rnd = run_round(spark, base_dir, max_load)
+    records = {codecs.ORDERS_TOPIC: logs.new_order_records(rnd.shipped), codecs.COURIERS_TOPIC: logs.new_courier_records(rnd.allocations)}
+    logs.append_together(spark, target, records, run_id)
+    entity = F.coalesce(*[F.get_json_object("record_key", f"$.{name}") for name in ("id", "bunnyName")]).alias("entity")
+    orders, couriers = (
+        logs.read_committed(spark, target, topic).select(F.lit(topic).alias("topic"), entity, "record_key", "record_value") for topic in records
+    )
+    return orders.union(couriers)
+
+
 # Reference SQL (DuckDB dialect) over views named like the tables; tests compare
 # the jobs above with it.
 _BLANK_SQL = (

@@ -7,17 +7,19 @@ wait for the next round, so every order ships once at most.  The number of round
 follows the time that the logs span, not a setting.
 
 Each round's outcome is written under its number and the next round reads it back,
-so lineage never grows.
+so lineage never grows.  The stream of ``streaming.dispatcher`` runs the same rounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hatchery.functions import EGG_IS_READY, SHIPPED, plus_millis
 from hatchery.operators.dispatch import AT_CAPACITY, NO_COURIER, NO_ROUTE
-from hatchery.operators.latest import first_copies, latest_by_key
+from hatchery.operators.latest import latest_by_key
 from hatchery.operators.ordering import global_position
 from hatchery.session import materialize, run_dir
 from hatchery.sources import tables
@@ -25,21 +27,68 @@ from hatchery.sources import tables
 WAITING = "order_id string, location string, event_time timestamp, seq long"
 OUTCOME = WAITING + ", outcome string, courier string, distance int"
 SHIPPED_OUTCOME = "shipped"
+ORDER, COURIER, ROUTE = "order", "courier", "route"
+LOGS = [ORDER, COURIER, ROUTE]
+
 
+def _round_of(moment: str, seconds: int) -> Column:
+    us, width = F.unix_micros(moment), F.lit(seconds * 1_000_000)
+    return ((us - F.pmod(us, width)) / width).cast("long")
 
-def _round_of(moment: str, width: int) -> Column:
-    us = F.unix_micros(moment)
-    return ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long")
 
+def tagged_logs(orders: DataFrame, couriers: DataFrame, routes: DataFrame, seconds: int) -> DataFrame:
+    """The three logs as one, with what rounds need of them.
 
-def _outcomes(waiting: DataFrame, routes: DataFrame, couriers: DataFrame, n: int, turns: int, max_load: int) -> DataFrame:
+    entity is what counts once: a ready order, a courier, or one version of a route.
+    Every record also counts, with ``ready`` false, for its round, so that no round of the logs is skipped.
+    """
+    columns = ["kind", "name", "seq", "ingest_time", "location", "event_time", "distance", "usable"]
+    length = F.when(F.col("route").isNotNull(), F.size("route")).alias("distance")
+    logs = [
+        orders.drop("distance").select("*", F.lit(ORDER).alias("kind"), F.col("order_id").alias("name"), (F.col("status") == EGG_IS_READY).alias("usable")),
+        couriers.select("*", F.lit(COURIER).alias("kind"), F.col("courier").alias("name"), F.col("courier").isNotNull().alias("usable")),
+        routes.select("*", F.lit(ROUTE).alias("kind"), F.col("seq").cast("string").alias("name"), F.lit(True).alias("usable"), length),
+    ]
+    rows = _union([log.select(*[c for c in columns if c in log.columns]) for log in logs])
+    own = F.struct(F.col("name").alias("entity"), F.lit(True).alias("ready"))
+    its_round = F.struct(_round_of("ingest_time", seconds).cast("string").alias("entity"), F.lit(False).alias("ready"))
+    counted = F.explode(F.when(F.col("usable"), F.array(own, its_round)).otherwise(F.array(its_round))).alias("c")
+    return rows.select("kind", "seq", "ingest_time", "location", "event_time", "distance", counted).select("*", "c.entity", "c.ready").drop("c")
+
+
+def _union(logs: list[DataFrame]) -> DataFrame:
+    first, *others = logs
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
+
+
+def first_records(tagged: DataFrame) -> DataFrame:
+    """Each entity's first record; a record that arrives again only shows how far its log is (latest_time)."""
+    row = F.struct("seq", "ingest_time", "location", "event_time", "distance")
+    firsts = tagged.groupBy("kind", "entity", "ready").agg(F.min_by(row, "seq").alias("r"), F.max("ingest_time").alias("latest_time"))
+    return firsts.select("kind", "entity", "ready", "r.*", "latest_time")
+
+
+@dataclass
+class RoundSettings:
+    seconds: int = 86400
+    max_load: int = 2
+    hold_seconds: int = 8
+
+    @property
+    def turns(self) -> int:
+        """Orders that one courier can serve in a round."""
+        return self.seconds // self.hold_seconds
+
+
+def _outcomes(waiting: DataFrame, routes: DataFrame, couriers: DataFrame, n: int, settings: RoundSettings) -> DataFrame:
     """What one round does with each waiting order.  couriers: n rows of courier and its position k, from 1."""
-    cap = max_load * turns
-    # The place within a location comes from one order of all rows, so a large location spreads over tasks.
-    placed = global_position(waiting.join(routes, "location"), ["location", "seq"], "place")
-    first = placed.groupBy("location").agg(F.min("place").alias("first"))
-    admitted = placed.join(first, "location").where(F.col("place") - F.col("first") < cap)
-    paired = global_position(admitted, ["seq"], "k").where(F.col("k") <= n * turns)
+    cap = settings.max_load * settings.turns
+    # Spark keeps a location's oldest orders in each task before the shuffle, however long its queue is.
+    by_age = Window.partitionBy("location").orderBy("seq")
+    admitted = waiting.join(routes, "location").withColumn("place", F.row_number().over(by_age)).where(F.col("place") <= cap)
+    paired = global_position(admitted, ["seq"], "k").where(F.col("k") <= n * settings.turns)
     paired = paired.withColumn("k", (F.col("k") - 1) % max(n, 1) + 1).join(couriers, "k")
     paired = paired.select(F.col("order_id").alias("id"), F.col("location").alias("place"), "courier", "distance", F.lit(True).alias("paired"))
     full = paired.groupBy("place").agg(F.count("*").alias("taken"))
@@ -54,6 +103,74 @@ def _outcomes(waiting: DataFrame, routes: DataFrame, couriers: DataFrame, n: int
     return out.select("order_id", "location", "event_time", "seq", outcome.alias("outcome"), "courier", "distance")
 
 
+class Rounds:
+    """Runs rounds in order.  Their state lies under ``target``, so a later run can go on after round ``previous``."""
+
+    COURIERS, ROUTES = "courier string, event_time timestamp", "location string, seq long, distance int"
+
+    def __init__(self, spark: SparkSession, target: str, settings: RoundSettings, previous: int | None = None):
+        self.spark, self.target, self.settings, self.previous = spark, target, settings, previous
+        self.places: DataFrame | None = None
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        if self.previous is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.target}/{name}/round={self.previous}")
+
+    def run(self, r: int, rows: DataFrame, kinds: set[str]) -> DataFrame:
+        """Run round r on its first records, which hold ``kinds`` of rows, and return its outcomes."""
+
+        def write(df: DataFrame, name: str) -> DataFrame:
+            df.write.mode("overwrite").parquet(f"{self.target}/{name}/round={r}")
+            return self.spark.read.schema(df.schema).parquet(f"{self.target}/{name}/round={r}")
+
+        def of(kind: str, *columns: str | Column) -> DataFrame:
+            return rows.where((F.col("kind") == kind) & F.col("ready")).select(*columns)
+
+        couriers = self._read("couriers", self.COURIERS)
+        if COURIER in kinds:
+            couriers = couriers.union(of(COURIER, "entity", "event_time"))
+            self.places = None
+        self.couriers = couriers = write(couriers.coalesce(1) if COURIER not in kinds else couriers, "couriers")
+        if self.places is None:
+            self.places = materialize(global_position(couriers.select("courier"), ["courier"], "k"))
+            self.free = self.places.count()
+        routes = self._read("routes", self.ROUTES)
+        if ROUTE in kinds:
+            routes = latest_by_key(routes.union(of(ROUTE, "location", "seq", "distance")), ["location"])
+        routes = write(routes.coalesce(1) if ROUTE not in kinds else routes, "routes")
+        waiting = self._read("outcomes", OUTCOME).where(F.col("outcome") != SHIPPED_OUTCOME).select("order_id", "location", "event_time", "seq")
+        if ORDER in kinds:
+            waiting = waiting.union(of(ORDER, "entity", "location", "event_time", "seq"))
+        live = routes.where("distance is not null").select("location", "distance")
+        outcomes = write(_outcomes(waiting, live, self.places, self.free, self.settings), "outcomes")
+        self.previous = r
+        return outcomes
+
+
+def read_outcomes(spark: SparkSession, target: str, seconds: int) -> DataFrame:
+    """Every round's waiting orders with their outcome, courier and distance, and the round's end."""
+    out = spark.read.schema(OUTCOME + ", round long").parquet(f"{target}/outcomes")
+    return out.select(F.timestamp_micros((F.col("round") + 1) * seconds * 1_000_000).alias("round_end"), *[c.split()[0] for c in OUTCOME.split(", ")])
+
+
+def shipments(outcomes: DataFrame) -> DataFrame:
+    """The Shipped record of every order that a round ships, with the end of its round if that is given."""
+    kept = [c for c in ("round_end",) if c in outcomes.columns]
+    return outcomes.where(F.col("outcome") == SHIPPED_OUTCOME).select(
+        *kept, "order_id", "location", plus_millis("event_time", 1).alias("event_time"),
+        F.lit(SHIPPED).alias("status"), F.array("courier").alias("courier"), "distance",
+    )
+
+
+def kinds_by_round(records: DataFrame) -> dict[int, set[str]]:
+    """Which logs add to each round; at most one row for each log and round, so bounded by the time the logs span."""
+    found: dict[int, set[str]] = {}
+    for r, kind, ready in records.select("round", "kind", "ready").distinct().collect():
+        found.setdefault(r, set()).update({kind} if ready else set())
+    return found
+
+
 def run_rounds(
     spark: SparkSession, orders: DataFrame, couriers: DataFrame, routes: DataFrame,
     round_seconds: int = 86400, max_load: int = 2, hold_seconds: int = 8, target: str | None = None,
@@ -63,35 +180,17 @@ def run_rounds(
     An order waits from the arrival of its first ready record; later ready records of it
     count for nothing.  A round sees all route and courier records that arrived before its end.
     """
-    target, width = target or run_dir(spark, "dispatch_rounds"), round_seconds * 1_000_000
-    orders, couriers, routes = (x.withColumn("round", _round_of("ingest_time", width)) for x in (orders, couriers, routes))
-    ready = orders.where(F.col("status") == EGG_IS_READY).select("order_id", "location", "event_time", "seq", "round")
-    first_copies(ready, ["order_id"]).where("round is not null").write.mode("overwrite").partitionBy("round").parquet(f"{target}/ready")
-    names = materialize(couriers.where("courier is not null and round is not null").groupBy("courier").agg(F.min("round").alias("since")))
-    # One number for each round: bounded by the time span of the logs.
-    seen = orders.select("round").union(couriers.select("round")).union(routes.select("round")).where("round is not null").distinct()
-    joins = {r[0] for r in names.select("since").distinct().collect()}
-
-    changes = {r[0] for r in routes.select("round").distinct().collect()}
-
-    free, lengths, previous = None, None, None
-    for r in sorted(x[0] for x in seen.collect()):
-        if free is None or r in joins:
-            free = materialize(global_position(names.where(F.col("since") <= r).select("courier"), ["courier"], "k"))
-            n = free.count()
-        if lengths is None or r in changes:
-            current = latest_by_key(routes.where(F.col("round") <= r).select("location", "seq", "route"), ["location"], deleted=F.col("route").isNull())
-            lengths = materialize(current.select("location", F.size("route").alias("distance")))
-        waiting = spark.read.schema(WAITING + ", round long").parquet(f"{target}/ready").where(F.col("round") == r).drop("round")
-        if previous is not None:
-            left = spark.read.schema(OUTCOME).parquet(f"{target}/outcomes/round={previous}").where(F.col("outcome") != SHIPPED_OUTCOME)
-            waiting = waiting.union(left.select(*waiting.columns))
-        _outcomes(waiting, lengths, free, n, round_seconds // hold_seconds, max_load).write.mode("overwrite").parquet(f"{target}/outcomes/round={r}")
-        previous = r
-    if previous is None:
+    target = target or run_dir(spark, "dispatch_rounds")
+    rounds = first_records(tagged_logs(orders, couriers, routes, round_seconds)).withColumn("round", _round_of("ingest_time", round_seconds))
+    rounds.where("round is not null").write.mode("overwrite").partitionBy("round").parquet(f"{target}/records")
+    stored = spark.read.schema(rounds.schema).parquet(f"{target}/records")
+    kinds = kinds_by_round(stored)
+    if not kinds:
         return spark.createDataFrame([], "round_end timestamp, " + OUTCOME)
-    out = spark.read.schema(OUTCOME + ", round long").parquet(f"{target}/outcomes")
-    return out.select(F.timestamp_micros((F.col("round") + 1) * width).alias("round_end"), *[c.split()[0] for c in OUTCOME.split(", ")])
+    state = Rounds(spark, target, RoundSettings(round_seconds, max_load, hold_seconds))
+    for r in sorted(kinds):
+        state.run(r, stored.where(F.col("round") == r), kinds[r])
+    return read_outcomes(spark, target, round_seconds)
 
 
 def _logs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -110,8 +209,4 @@ def dispatch_replay(
     spark: SparkSession, base_dir: str, round_seconds: int = 86400, max_load: int = 2, hold_seconds: int = 8
 ) -> DataFrame:
     """The Shipped record of every order that the rounds ship, with the end of its round."""
-    rounds = run_rounds(spark, *_logs(spark, base_dir), round_seconds, max_load, hold_seconds)
-    return rounds.where(F.col("outcome") == SHIPPED_OUTCOME).select(
-        "round_end", "order_id", "location", plus_millis("event_time", 1).alias("event_time"),
-        F.lit(SHIPPED).alias("status"), F.array("courier").alias("courier"), "distance",
-    )
+    return shipments(run_rounds(spark, *_logs(spark, base_dir), round_seconds, max_load, hold_seconds))

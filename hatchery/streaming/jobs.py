@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from hatchery.functions import EGG_IS_READY, SHIPPED
-from hatchery.sources import codecs
-from hatchery.sources.logs import RECORD_FILE
+from hatchery.functions import EGG_IS_READY, SHIPPED, is_blank, plus_seconds
+from hatchery.sources import codecs, logs
 from hatchery.sources.sinks import KeyedTable
 from hatchery.operators import patterns
 from hatchery.operators.latest import latest_by_key
@@ -219,18 +218,46 @@ def start_delivery_durations(
     return _trigger(writer, trigger).start()
 
 
+RELEASE = "allocation_seq bigint, courier string, location string, event_time timestamp, due_time timestamp"
+
+
+def start_release_couriers(
+    couriers: DataFrame, ticks: DataFrame, target: str, courier_log: str, checkpoint: str, hold_seconds: int = 8, trigger: dict | None = None
+) -> StreamingQuery:
+    """Release each courier ``hold_seconds`` after its allocation, unless a later record came first.
+
+    Records of a courier that follow each other within the hold form a session, so only
+    its last record can be an allocation whose hold ran out.  Spark closes the session
+    once the clock (ingest_time of the records, or a tick) has passed that time, forgets it, and
+    the release goes to ``target`` and, as a keyed record, to ``courier_log``.
+    Both are written under the number of the micro-batch, which a retry overwrites.
+    """
+    names = ["courier", "seq", "event_time", "ingest_time"]
+    records = couriers.select(*names, (~is_blank("location")).alias("held"))
+    # Ticks have no courier, which no record lacks.  A filter on them would drop them before they move the watermark.
+    rows = records.unionByName(ticks, allowMissingColumns=True).withWatermark("ingest_time", "1 millisecond")
+    session = F.session_window("ingest_time", f"{hold_seconds} seconds")  # a record at the very end still belongs to it
+    last = F.max_by(F.struct("seq", "event_time", F.unix_micros("ingest_time").alias("arrived"), "held"), "seq")
+    ended = rows.groupBy(session, "courier").agg(last.alias("last")).where("last.held")
+    due = ended.select(
+        F.col("last.seq").alias("allocation_seq"), "courier", F.lit("").alias("location"), "last.event_time",
+        plus_seconds(F.timestamp_micros("last.arrived"), hold_seconds).alias("due_time"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        done = batch.sparkSession.read.schema(RELEASE).parquet(f"{target}/batch={batch_id}")
+        logs.append_records(logs.new_courier_records(done), courier_log, batch_id)
+
+    return _trigger(due.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
+
+
 def start_append_records(
     rows: DataFrame, target_log: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append order rows to a keyed record log with the file sink, whose
     commit log makes each micro-batch's output appear exactly once."""
-    encoded = codecs.encode_orders(rows.withColumn("seq", F.lit(None).cast("long")))
-    records = encoded.select(
-        F.lit(None).cast("long").alias("log_offset"),
-        "record_key",
-        "record_value",
-        F.current_timestamp().alias("record_time"),
-    ).select(*[F.col(f.name).cast(f.dataType) for f in RECORD_FILE.fields])
+    records = logs.new_order_records(rows).select(*[F.col(f.name).cast(f.dataType) for f in logs.RECORD_FILE.fields])
     writer = records.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target_log)
     return _trigger(writer, trigger).start()
 

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from hatchery import schemas
 from hatchery.functions import DELIVERED, HOME_LABEL, first_element, location_label, status_bucket
 from hatchery.operators import stages
+from hatchery.plans import rounds
 from hatchery.session import run_dir
 from hatchery.sources import logs
+from hatchery.sources.codecs import COURIERS_TOPIC, ORDERS_TOPIC
 from hatchery.sources.sinks import KeyedTable
-from hatchery.streaming import jobs
+from hatchery.streaming import clock, dispatcher, jobs, windows
 from hatchery.streaming.sources import stream_files, table_glob
 
 def _source(base_dir: str, name: str, source: str | None) -> str:
@@ -225,50 +227,81 @@ def written_records(spark: SparkSession, target: str) -> DataFrame:
     return logs.read_records(spark, target)
 
 
-def order_dispatcher_stream(
+def stream_release_couriers(
+    spark: SparkSession, base_dir: str, target: str | None = None, checkpoint: str | None = None,
+    source: str | None = None, max_files_per_trigger: int | None = None, trigger: dict | None = None,
+    hold_seconds: int = 8, last: bool = True,
+) -> DataFrame:
+    """Releases of couriers whose hold ran out, also appended to ``<target>_log``.
+
+    The clock is that of the courier log.  With ``last`` no more records are expected:
+    the clock then runs on until nobody is held.  Pass ``last=False`` to stop and resume later.
+    """
+    target, checkpoint = _folders(spark, "stream_release_couriers", target, checkpoint)
+    ticks = f"{target}_ticks"
+    clock.tick(spark, ticks)
+
+    def run() -> None:
+        stream = stream_files(spark, _source(base_dir, "courier_updates", source), schemas.COURIER_LOG, max_files_per_trigger)
+        _run(jobs.start_release_couriers(stream, clock.replayed_ticks(spark, ticks), target, f"{target}_log", checkpoint, hold_seconds, trigger))
+
+    run()
+    if last:
+        log = spark.read.schema(schemas.COURIER_LOG).parquet(_source(base_dir, "courier_updates", source))
+        newest = log.agg(F.max(F.unix_micros("ingest_time"))).first()[0]
+        if newest is not None:
+            clock.tick(spark, ticks, newest + (hold_seconds + 1) * 1_000_000)
+            run()
+    return jobs.read_batches(spark, target, jobs.RELEASE)
+
+
+def _run_dispatcher(spark, base_dir, target, checkpoint, settings, max_files, trigger, sources, last):
+    paths = {name: table_glob(base_dir, name) for name in ("order_events", "courier_updates", "route_updates")} | (sources or {})
+    ticks = f"{target}/ticks"
+    clock.tick(spark, ticks)
+
+    def run() -> None:
+        schema = {"order_events": schemas.ORDER_LOG, "courier_updates": schemas.COURIER_LOG, "route_updates": schemas.ROUTE_LOG}
+        streams = [stream_files(spark, paths[name], schema[name], max_files) for name in schema]
+        _run(dispatcher.start_dispatcher(*streams, clock.replayed_ticks(spark, ticks), target, checkpoint, settings, trigger))
+
+    run()
+    if last and windows.finish(spark, target, ticks, settings.seconds):
+        run()
+
+
+def stream_dispatch_rounds(
     spark: SparkSession, base_dir: str, target: str | None = None, checkpoint: str | None = None,
-    max_load: int = 2, hold_seconds: int = 8, max_files_per_trigger: int | None = None, trigger: dict | None = None,
-    sources: dict[str, str] | None = None,
+    round_seconds: int = 86400, max_load: int = 2, hold_seconds: int = 8, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, sources: dict[str, str] | None = None, last: bool = True,
 ) -> DataFrame:
-    """The dispatcher as a stream over the order, courier and route logs.
-
-    The three logs are read as one tagged stream; each micro-batch is one
-    dispatch step (see ``plans.replay.dispatch_step``): route and courier
-    updates refresh the dimensions, deliveries free capacity, ready orders
-    join the queue, and the queue is retried in order.  State and outputs
-    are written under the batch id, so a replayed batch rewrites its own
-    folders.  Returns all Shipped records with their batch.
+    """The orders that the dispatcher ships as the three logs stream in, with the end of their round.
+
+    Equals ``plans.rounds.dispatch_replay`` for any split of the logs into files.
+    ``target`` holds the state, and under ``logs`` the order and courier records written.
+    With ``last`` no more records are expected, so the last round runs too.  Pass
+    ``last=False`` to stop and resume later.
     """
-    from hatchery.plans import replay
+    target, checkpoint = _folders(spark, "stream_dispatch_rounds", target, checkpoint)
+    settings = rounds.RoundSettings(round_seconds, max_load, hold_seconds)
+    _run_dispatcher(spark, base_dir, target, checkpoint, settings, max_files_per_trigger, trigger, sources, last)
+    return rounds.shipments(rounds.read_outcomes(spark, target, round_seconds))
+
+
+def order_dispatcher_stream(
+    spark: SparkSession, base_dir: str, target: str | None = None, checkpoint: str | None = None,
+    round_seconds: int = 86400, max_load: int = 2, hold_seconds: int = 8, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, sources: dict[str, str] | None = None, last: bool = True,
+) -> DataFrame:
+    """The records that the dispatcher writes as the three logs stream in: shipments, allocations and releases.
 
+    topic names the log that a record went to.  See ``stream_dispatch_rounds`` for the arguments.
+    """
     target, checkpoint = _folders(spark, "order_dispatcher_stream", target, checkpoint)
-    paths = {
-        "order_events": table_glob(base_dir, "order_events"),
-        "courier_updates": table_glob(base_dir, "courier_updates"),
-        "route_updates": table_glob(base_dir, "route_updates"),
-        **(sources or {}),
-    }
-    orders = stream_files(spark, paths["order_events"], schemas.ORDER_LOG, max_files_per_trigger).select(
-        F.lit("order").alias("kind"), "seq", "ingest_time", "order_id", "location", "event_time", "status"
-    )
-    couriers = stream_files(spark, paths["courier_updates"], schemas.COURIER_LOG, max_files_per_trigger).select(
-        F.lit("courier").alias("kind"), "seq", "ingest_time", "courier", "location", "event_time"
-    )
-    routes = stream_files(spark, paths["route_updates"], schemas.ROUTE_LOG, max_files_per_trigger).select(
-        F.lit("route").alias("kind"), "seq", "ingest_time", "location", "route"
-    )
-    tagged = orders.unionByName(couriers, allowMissingColumns=True).unionByName(routes, allowMissingColumns=True)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        kind = F.col("kind")
-        now = batch.agg(F.max("ingest_time")).first()[0]
-        replay.dispatch_step(
-            spark, target, batch_id, batch_id - 1 if batch_id > 0 else None,
-            batch.filter(kind == "order"), batch.filter(kind == "courier"), batch.filter(kind == "route"),
-            F.lit(now).cast("timestamp") if now is not None else F.current_timestamp(), max_load, hold_seconds,
-        )
-
-    writer = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
-    _run(jobs._trigger(writer, trigger).start())
-    shipped = spark.read.schema(replay.SHIPPED + ", round int").parquet(f"{target}/shipped")
-    return shipped.withColumnRenamed("round", "batch_id")
+    settings = rounds.RoundSettings(round_seconds, max_load, hold_seconds)
+    _run_dispatcher(spark, base_dir, target, checkpoint, settings, max_files_per_trigger, trigger, sources, last)
+    written = [
+        logs.read_committed(spark, f"{target}/logs", topic).select(F.lit(topic).alias("topic"), "record_key", "record_value")
+        for topic in (ORDERS_TOPIC, COURIERS_TOPIC)
+    ]
+    return written[0].union(written[1])
