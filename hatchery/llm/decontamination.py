@@ -105,7 +105,7 @@ class Passages:
             found.append((text, start, which))
         if not found:
             return (np.zeros(0, np.int64),) * 3
-        return tuple(np.concatenate(x) for x in zip(*found))  # type: ignore[return-value]
+        return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _hits(passages: Passages, texts: Texts) -> pa.StructArray:
@@ -170,7 +170,7 @@ def _item_blocks(items: DataFrame, item_id: str, text: str, limit: int) -> Itera
 def mark_passages(
     docs: DataFrame, items: DataFrame, into: str = "passages", text: str = "text", item_id: str = "item_id",
     item_text: str = "text", window: int = WINDOW, item_bytes: int = ITEM_BYTES,
-) -> DataFrame:
+) -> DataFrame:
     """docs with a column `into`: a struct of n_words, the spans of words that lie in a passage, and the ids of the items.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, in lower
@@ -236,4 +236,4 @@ def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
     return marked.select(
         "doc_id", p["n_words"].alias("n_words"), n_hit.alias("n_hit"), F.size(p["items"]).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(p["items"], ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
-    )
+    )

@@ -147,7 +147,7 @@ def _vocabulary(counted: DataFrame) -> Vocabulary:
     return Vocabulary(
         SortedHashes(words[order]), n[order], outcome[: len(words)][order], outcome[len(words) :], by_ending.sum(axis=1) + 1,
         tokens, types, int(outcome[end[0]]) if len(end) else int(outcome[len(words)]),
-    )
+    )
 
 
 class Weights:
@@ -335,7 +335,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             columns = [
                 pa.array(ids, mask=flags & 1 == 0), pa.array(flags & 2 > 0), pa.array(size.astype(np.int64)), pa.array((n_known + more[0]).astype(np.int64)),
                 pa.array(np.full(len(ids), total)), pa.array(base - size * np.log10(total + types + 1)), pa.array(model + more[1]),
-            ]
+            ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "in_training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     total, types = words.tokens, words.types

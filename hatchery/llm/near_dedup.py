@@ -107,7 +107,7 @@ def _sign(docs: DataFrame, shingle: int) -> DataFrame:
                         pa.array([v.tobytes() for v in _sketches(hashes, offsets)], pa.binary()),
                     ],
                     names=["doc_id", "n_shingles", "node", "signature", "sketch"],
-                )
+                )
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         run, "doc_id bigint, n_shingles bigint, node bigint, signature binary, sketch binary"

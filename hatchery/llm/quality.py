@@ -109,7 +109,7 @@ def measure(texts: Texts, bands: Sequence[Band] = BANDS, chunk_band: Band = CHUN
         "n_words": n_words, "word_chars": code_points, "n_symbols": texts.per_text(_SYMBOLS[texts.data]),
         "n_dup_lines": dup_lines, "n_repeat_words": repeat_words, "base_failed": failed,
         "ratio": whole, "least_chunk_ratio": least, "most_chunk_ratio": most, "kept": kept,
-    }
+    }
     arrays = [pa.array(x, mask=np.isnan(x)) if x.dtype == float else pa.array(x) for x in columns.values()]
     return pa.StructArray.from_arrays(arrays, names=list(columns))
 

@@ -38,7 +38,7 @@ _UUID = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 FEATURES = (
     "length", "digits", "transitions", "case_changes", "distinct_share", "hex_only", "word_share",
     "in_path", "assigned", "secret_name", "plain_name", "issued",
-)
+)
 
 
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -51,7 +51,7 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     starts = F.aggregate(
         lengths, begin,
         lambda at, n: F.struct((at["next"] + n["gap"] + n["value"]).alias("next"), F.concat(at["starts"], F.array(at["next"] + n["gap"])).alias("starts")),
-    )["starts"]
+    )["starts"]
 
     def around(value: Column, i: Column) -> Column:
         earlier = F.when(i > 0, F.concat(F.get("gaps", i - 1), F.get("values", i - 1))).otherwise("")
@@ -59,7 +59,7 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(
             value.alias("value"), F.get("starts", i).alias("start"),
             F.right(F.concat(earlier, F.get("gaps", i)), F.lit(40)).alias("before"), F.left(later, F.lit(16)).alias("after"),
-        )
+        )
 
     found = rows.withColumn("starts", starts).select("doc_id", F.explode(F.transform("values", around)).alias("f")).select("doc_id", "f.*")
     assigned = F.col("before").rlike(_SECRET_NAMES) & F.col("before").rlike(_ASSIGNED)

@@ -38,7 +38,7 @@ def _row(part: int, bundle: int, done: bool, ids: np.ndarray, doc: np.ndarray, h
     return {
         "part": part, "bundle": bundle, "done": done, "ids": ids[full].tobytes(),
         "counts": counts[full].astype(np.uint32).tobytes(), "hashes": hashes.tobytes(),
-    }
+    }
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
@@ -108,7 +108,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             for bundle, ids, counts, hashes in zip(
                 batch.column(1).to_pylist(), unpack(batch.column(3), np.int64), unpack(batch.column(4), np.uint32), unpack(batch.column(5), np.uint64)
-            ):
+            ):
                 held.setdefault(bundle, []).append((np.repeat(ids, counts), hashes))
         for rows in held.values():
             ids, hashes = (np.concatenate([r[i] for r in rows]) for i in (0, 1))
