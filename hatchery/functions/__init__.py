@@ -15,6 +15,7 @@ from hatchery.functions.columns import (
     is_blank,
     location_label,
     parse_event_time,
+    parse_interval,
     plus_millis,
     plus_seconds,
     seconds_between,

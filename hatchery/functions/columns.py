@@ -133,3 +133,10 @@ def plus_seconds(ts: Column | str, seconds: Column | int) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end, truncated toward zero."""
     return F.timestamp_diff("SECOND", _col(start), _col(end))
+
+
+def parse_interval(text: str) -> int:
+    """Microseconds in an interval such as '1 second' or '2 days'."""
+    units = {"microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+    number, unit = text.split()
+    return round(float(number) * units[unit.lower().removesuffix("s")])

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hatchery.session import default_partitions, materialize
@@ -72,6 +72,21 @@ def global_position(
     )
 
 
+def running_totals(df: DataFrame, order: Sequence[str], values: dict[str, Column], buckets: int | None = None) -> DataFrame:
+    """Add, for each name in ``values``, the total of that value over all rows before this one in ``order``.
+
+    Like ``global_position``: totals run within range buckets, and each bucket starts
+    from the totals of those before it, a table with one row per bucket.
+    """
+    b, _ = _bucketed(df.select("*", *[v.alias(f"__v_{name}") for name, v in values.items()]), order, buckets)
+    within = Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = b.groupBy("__bucket").agg(*[F.sum(f"__v_{name}").alias(f"__s_{name}") for name in values])
+    starts = sums.select("__bucket", *[F.coalesce(F.sum(f"__s_{name}").over(before), F.lit(0)).alias(f"__o_{name}") for name in values])
+    totals = [(F.coalesce(F.sum(f"__v_{name}").over(within), F.lit(0)) + F.col(f"__o_{name}")).alias(name) for name in values]
+    return b.join(F.broadcast(starts), "__bucket").select(*df.columns, *totals)
+
+
 def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], step: int) -> DataFrame:
     keys = list(keys)
     total = [*keys, *order]

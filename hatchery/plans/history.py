@@ -41,7 +41,7 @@ def fulfilment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     moves = states.select("hour_end", F.explode(F.array(
         F.struct(F.col("bucket").alias("order_status"), F.lit(1).alias("n")),
         F.struct(F.col("before").alias("order_status"), F.lit(-1).alias("n")),
-    )).alias("move")).select("hour_end", "move.*").where("order_status is not null")
+    )).alias("move")).select("hour_end", "move.*").where("order_status is not null")
     # One row per hour and bucket from here on.
     buckets = F.explode(F.array(*[F.lit(b) for b in (BUCKET_OPEN, BUCKET_IN_PROGRESS, BUCKET_DELIVERED)]))
     grid = log.select("hour_end").distinct().select("hour_end", buckets.alias("order_status"), F.lit(0).alias("n"))

@@ -83,6 +83,44 @@ def _text(v: Column) -> Column:
     return F.variant_get(v, "$", "string")
 
 
+def _valid_order(p: Column, value: Column) -> Column:
+    known = _is_string(p["status"]) & F.coalesce(_text(p["status"]).isin(*ORDER_STATUSES), F.lit(False))
+    return _is_object(p, value) & _is_string(p["id"]) & _is_string(p["deliveryLocation"]) & known & _valid_time(p["eventTime"])
+
+
+def _valid_courier(p: Column, value: Column) -> Column:
+    place = F.coalesce(_json_type(p["location"]), F.lit("VOID")).isin("STRING", "VOID")
+    return _is_object(p, value) & _is_string(p["bunnyName"]) & place & _valid_time(p["eventTime"])
+
+
+def _valid_route(p: Column, value: Column) -> Column:
+    streets = F.coalesce(_json_type(p["route"]).isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
+    named = F.forall(F.try_variant_get(p["route"], "$", "array<string>"), lambda street: street.isNotNull())
+    return _is_object(p, value) & _is_string(p["location"]) & streets & F.coalesce(named, F.lit(False))
+
+
+def _valid_time(v: Column) -> Column:
+    return _is_string(v) & parse_event_time(_text(v)).isNotNull()
+
+
+def check_records(raw: DataFrame) -> DataFrame:
+    """Every record of every topic once, with its number of stored copies and whether it decodes.
+
+    Adds ``copies`` and ``decoded`` (null for a deletion).  All topics are read and
+    parsed in one pass; no record of an unknown topic decodes.
+    """
+    row = F.struct("record_value", "record_key", "record_time")
+    once = raw.groupBy("topic", "log_partition", "log_offset").agg(F.count("*").alias("copies"), F.first(row).alias("r"))
+    fields = ["id", "deliveryLocation", "eventTime", "status", "bunnyName", "location", "route"]
+    parsed = once.select("topic", "log_partition", "log_offset", "copies", "r.*").withColumn("p", _parse(F.col("record_value"), fields))
+    value, topic = F.col("record_value"), F.col("topic")
+    rules = {ORDERS_TOPIC: _valid_order, COURIERS_TOPIC: _valid_courier, ROUTES_TOPIC: _valid_route}
+    decoded = F.lit(False)
+    for name, rule in rules.items():
+        decoded = F.when(topic == name, F.coalesce(rule(F.col("p"), value), F.lit(False))).otherwise(decoded)
+    return parsed.withColumn("decoded", F.when(value.isNotNull(), decoded)).drop("p")
+
+
 def decode_orders(records: DataFrame) -> Decoded:
     """Order records -> (log_partition, log_offset, order_id, location,
     event_time, status, courier, distance), plus rejects.

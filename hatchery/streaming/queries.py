@@ -20,6 +20,7 @@ from hatchery.sources import logs
 from hatchery.sources.codecs import COURIERS_TOPIC, ORDERS_TOPIC
 from hatchery.sources.sinks import KeyedTable
 from hatchery.streaming import clock, dispatcher, jobs, windows
+from hatchery.streaming import lateness as lateness_jobs
 from hatchery.streaming.sources import stream_files, table_glob
 
 def _source(base_dir: str, name: str, source: str | None) -> str:
@@ -255,6 +256,30 @@ def stream_release_couriers(
     return jobs.read_batches(spark, target, jobs.RELEASE)
 
 
+def late_rows_per_batch(
+    spark: SparkSession, base_dir: str, batch_seconds: int = 3600, lateness: str = "1 second", target: str | None = None,
+    checkpoint: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, last: bool = True,
+) -> DataFrame:
+    """For each batch of arrival time: its order records, its watermark, and how many records come too late for it.
+
+    With ``last`` no more records are expected, so the last batch is counted too.
+    Pass ``last=False`` to stop and resume later.
+    """
+    target, checkpoint = _folders(spark, "late_rows_per_batch", target, checkpoint)
+    ticks = f"{target}/ticks"
+    clock.tick(spark, ticks)
+
+    def run() -> None:
+        stream = stream_files(spark, _source(base_dir, "order_events", source), schemas.ORDER_LOG, max_files_per_trigger)
+        _run(lateness_jobs.start_late_rows(stream, clock.replayed_ticks(spark, ticks), target, checkpoint, batch_seconds, lateness, trigger))
+
+    run()
+    if last and windows.finish(spark, target, ticks, batch_seconds):
+        run()
+    return jobs.read_batches(spark, f"{target}/counts", lateness_jobs.LATE_ROWS).select("batch_start", "row_count", "watermark", "late_rows")
+
+
 def _run_dispatcher(spark, base_dir, target, checkpoint, settings, max_files, trigger, sources, last):
     paths = {name: table_glob(base_dir, name) for name in ("order_events", "courier_updates", "route_updates")} | (sources or {})
     ticks = f"{target}/ticks"
@@ -305,3 +330,12 @@ def order_dispatcher_stream(
         for topic in (ORDERS_TOPIC, COURIERS_TOPIC)
     ]
     return written[0].union(written[1])
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.
+LATE_ROWS_PER_BATCH_SQL = """
+WITH b AS (SELECT time_bucket(INTERVAL 1 HOUR, ingest_time, TIMESTAMP '1970-01-01') AS batch_start, event_time FROM order_events),
+m AS (SELECT batch_start, count(*) AS row_count, max(event_time) AS newest FROM b GROUP BY 1),
+w AS (SELECT batch_start, row_count, max(newest) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 SECOND AS watermark FROM m)
+SELECT batch_start, row_count, watermark, count(*) FILTER (event_time < watermark) AS late_rows FROM w JOIN b USING (batch_start) GROUP BY ALL
+"""
