@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from hatchery import schemas
 from hatchery.plans import reports
+from hatchery.session import default_partitions, run_dir
+from hatchery.sources import tables
 from hatchery.sources.sinks import KeyedTable
 
 FULFILMENT = "order_fulfilment_report"
@@ -27,7 +29,9 @@ PER_COURIER = "delivered_per_bunny"
 
 def report_table(spark: SparkSession, target_root: str, name: str) -> KeyedTable:
     schema, keys = schemas.REPORTS[name]
-    return KeyedTable(spark, f"{target_root.rstrip('/')}/{name}", schema, keys)
+    # Only the duration report grows with the orders.
+    buckets = default_partitions(spark) if name == DURATIONS else 1
+    return KeyedTable(spark, f"{target_root.rstrip('/')}/{name}", schema, keys, buckets)
 
 
 def write_fulfilment_report(spark: SparkSession, base_dir: str, target_root: str, as_of: dt.datetime | None = None) -> int:
@@ -65,8 +69,6 @@ def refresh_all_reports(
     Returns one row per report: its name, the version written and its row
     count, read back from the written tables.
     """
-    from hatchery.session import run_dir
-
     root = target_root or run_dir(spark, "reports")
     rebuilt = {
         FULFILMENT: reports.fulfilment_report(spark, base_dir, as_of),
@@ -96,9 +98,7 @@ def upsert_delivery_durations_job(spark: SparkSession, base_dir: str, target: st
     The first run seeds the table from the stored report in ``base_dir``;
     rerunning leaves the table unchanged.
     """
-    from hatchery.sources import tables
-
-    table = KeyedTable(spark, target, schemas.DURATION_REPORT, ["order_id"])
+    table = KeyedTable(spark, target, schemas.DURATION_REPORT, ["order_id"], default_partitions(spark))
     if table.latest_version() == 0:
         stored = tables.stored_duration_report(spark, base_dir).withColumnRenamed("delivery_ts", "deliveryTimestamp")
         table.replace(stored)

@@ -13,9 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from hatchery.functions import EGG_IS_READY, SHIPPED, is_blank, plus_seconds
+from hatchery.functions import EGG_IS_READY, NEW, SHIPPED, is_blank, parse_interval, plus_seconds
+from hatchery.session import default_partitions, materialize
 from hatchery.sources import codecs, logs
 from hatchery.sources.sinks import KeyedTable
 from hatchery.operators import patterns
@@ -26,11 +27,6 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _read_version(table: KeyedTable, batch_id: int) -> DataFrame:
-    """The snapshot a micro-batch builds on: the one its predecessor wrote."""
-    return table.read(batch_id) if batch_id > 0 else table.read(0)
-
-
 def start_latest_table(
     stream: DataFrame,
     keys: list[str],
@@ -46,7 +42,7 @@ def start_latest_table(
     A streaming ``max_by`` aggregation keeps each key's highest position in
     the state store and emits only keys that changed in the batch; a lower
     position (a replay) changes nothing.  Each batch's changed rows are
-    upserted into the table, and keys whose latest row ``deleted`` (a Column)
+    upserted into their buckets of the table, and keys whose latest row ``deleted`` (a Column)
     marks are removed.  ``shape`` maps latest rows to table rows.
     """
     others = [c for c in stream.columns if c not in keys]
@@ -56,13 +52,14 @@ def start_latest_table(
     columns = [f.name for f in table.schema.fields]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        base = _read_version(table, batch_id)
-        flag = F.coalesce(deleted, F.lit(False)) if deleted is not None else F.lit(False)
-        marked = batch.withColumn("__deleted", flag)
+        if deleted is None:
+            table.upsert((shape(batch) if shape else batch).select(*columns), version=batch_id + 1)
+            return
+        marked = materialize(batch.withColumn("__deleted", F.coalesce(deleted, F.lit(False))))
         live = marked.filter(~F.col("__deleted")).drop("__deleted")
         upserts = (shape(live) if shape else live).select(*columns)
         removals = marked.filter(F.col("__deleted")).select(*keys)
-        table.commit(table.merged(base, upserts, removals), batch_id + 1)
+        table.upsert(upserts, removals, batch_id + 1)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
@@ -101,16 +98,16 @@ def start_label_counts(
     ``stamp_column``, when given, records the time of each row's last change.
     """
     spark = stream.sparkSession
-    entities = KeyedTable(spark, f"{report.path}_entities", ENTITY_STATE, ["entity"])
+    entities = KeyedTable(spark, f"{report.path}_entities", ENTITY_STATE, ["entity"], default_partitions(spark))
     rows = stream.select(F.col(entity).alias("entity"), "seq", label.alias("label"), counted.alias("counted"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_by_key(batch, ["entity"])
-        before = _read_version(entities, batch_id)
+        latest = materialize(latest_by_key(batch, ["entity"]))
+        before = entities.read_near(latest, batch_id)
         old = before.select(
             "entity", F.col("seq").alias("__old_seq"), F.col("label").alias("__old_label"), F.col("counted").alias("__old_counted")
         )
-        pairs = latest.join(old, "entity", "left").filter(F.col("__old_seq").isNull() | (F.col("seq") > F.col("__old_seq")))
+        pairs = materialize(latest.join(old, "entity", "left").filter(F.col("__old_seq").isNull() | (F.col("seq") > F.col("__old_seq"))))
         was = F.coalesce(F.col("__old_counted"), F.lit(False))
         now = F.coalesce(F.col("counted"), F.lit(False))
         moved = (was != now) | (now & ~F.col("label").eqNullSafe(F.col("__old_label")))
@@ -125,7 +122,7 @@ def start_label_counts(
             .groupBy(F.col("c.label").alias("label"))
             .agg(F.sum("c.delta").alias("__d"))
         )
-        base = _read_version(report, batch_id)
+        base = report.read(batch_id)
         joined = base.join(deltas, base[label_column].eqNullSafe(deltas["label"]), "full")
         key = F.when(base[label_column].isNotNull() | deltas["label"].isNull(), base[label_column]).otherwise(deltas["label"])
         count = F.coalesce(base[count_column], F.lit(0)) + F.coalesce(deltas["__d"], F.lit(0))
@@ -134,8 +131,8 @@ def start_label_counts(
             stamp = F.when(deltas["__d"].isNotNull(), F.current_timestamp()).otherwise(base[stamp_column])
             cols.append(stamp.alias(stamp_column))
         merged = joined.select(*cols).filter(F.col(count_column) > 0)
-        report.commit(merged.select(*[f.name for f in report.schema.fields]), batch_id + 1)
-        entities.commit(entities.merged(before, pairs.select("entity", "seq", "label", "counted")), batch_id + 1)
+        report.replace(merged.select(*[f.name for f in report.schema.fields]), batch_id + 1)
+        entities.upsert(pairs.select("entity", "seq", "label", "counted"), version=batch_id + 1)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
@@ -155,18 +152,18 @@ def start_key_counts(
     counts = stream.groupBy(key.alias(key_column)).agg(F.count(F.lit(1)).alias(count_column))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        base = _read_version(report, batch_id)
-        report.commit(report.merged(base, batch.select(key_column, count_column)), batch_id + 1)
+        report.upsert(batch.select(key_column, count_column), version=batch_id + 1)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
 
 
-CLOCK = StructType([StructField("k", IntegerType()), StructField("max_event_time", TimestampType())])
+BUFFERED = "order_id string, seq bigint, event_time timestamp, status string, location string"
 
 
 def start_delivery_durations(
     orders: DataFrame,
+    ticks: DataFrame,
     report: KeyedTable,
     checkpoint: str,
     lateness: str = "1 second",
@@ -175,47 +172,44 @@ def start_delivery_durations(
 ) -> StreamingQuery:
     """Live duration report: per order, the latest New-to-Delivered match.
 
-    The watermark of a micro-batch is the largest event time of the batches
-    before it minus ``lateness``, kept in a one-row table versioned by batch
-    id (``<report>_clock``).  Rows behind it are dropped and their number
-    written per batch to ``<report>_late_rows``.  Accepted rows that can take
-    part in a match (not EggIsReady or Shipped) are stored per batch in
-    ``<report>_rows``; the orders a batch touches are re-matched over their
-    stored rows with the batch operator, so a late-but-accepted row that
-    breaks an earlier match replaces or deletes that order's report row.
+    The watermark is the largest event time so far less ``lateness``.  A micro-batch drops
+    the rows behind the watermark of those before it, and writes their number to
+    ``<report>_late_rows``.  Other rows wait in ``<report>_buffer`` until the watermark has
+    passed them: nothing can come before them then, so their matches are final and go to
+    the report.  After that only an order's last New row stays, for as long as a delivery
+    may still follow ``within`` its bound, so the buffer spans that much time and no more.
+    Ticks carry an event time only and move the watermark.
     """
-    spark = orders.sparkSession
-    clock = KeyedTable(spark, f"{report.path}_clock", CLOCK, ["k"])
-    rows_path = f"{report.path}_rows"
-    late_path = f"{report.path}_late_rows"
-    s = F.col("status")
+    spark, delay, bound = orders.sparkSession, parse_interval(lateness), parse_interval(within)
+    buffer = f"{report.path}_buffer"
+    rows = orders.select("order_id", "seq", "event_time", "status", "location", F.lit(False).alias("tick"))
+    rows = rows.unionByName(ticks.select(F.col("ingest_time").alias("event_time"), F.lit(True).alias("tick")), allowMissingColumns=True)
+    at, status = F.unix_micros("event_time"), F.col("status")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.filter(F.col("event_time").isNotNull()).select("order_id", "seq", "event_time", "status", "location")
-        before = _read_version(clock, batch_id).agg(F.max("max_event_time")).first()[0]
-        if before is not None:
-            behind = F.col("event_time") < F.lit(before).cast("timestamp") - F.expr(f"INTERVAL {lateness}")
-        else:
-            behind = F.lit(False)
-        marked = timed.withColumn("__late", behind)
-        marked.filter("__late").agg(F.count(F.lit(1)).alias("late_rows")).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "late_rows"
-        ).write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
-        newest = timed.agg(F.max("event_time")).first()[0]
-        top = max([x for x in (before, newest) if x is not None], default=None)
-        clock.commit(spark.createDataFrame([(0, top)], CLOCK), batch_id + 1)
-        accepted = marked.filter(~F.col("__late") & ~F.coalesce(s.isin(EGG_IS_READY, SHIPPED), F.lit(False))).drop("__late")
-        accepted.write.mode("overwrite").parquet(f"{rows_path}/batch={batch_id}")
-        stored = spark.read.parquet(rows_path).filter(F.col("batch") <= batch_id).drop("batch")
-        touched = spark.read.parquet(f"{rows_path}/batch={batch_id}").select("order_id").distinct()
-        history = stored.join(touched, "order_id", "left_semi")
-        latest = patterns.delivery_duration(history, within)
-        removals = touched.join(latest.select("order_id"), "order_id", "left_anti")
-        base = _read_version(report, batch_id)
-        report.commit(report.merged(base, latest, removals), batch_id + 1)
-
-    writer = orders.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, trigger).start()
+        newest, waiting = None, spark.createDataFrame([], BUFFERED)
+        if batch_id > 0:
+            newest = spark.read.schema("newest bigint").parquet(f"{report.path}_clock/batch={batch_id - 1}").first()[0]
+            waiting = spark.read.schema(BUFFERED).parquet(f"{buffer}/batch={batch_id - 1}")
+        batch = batch.where("event_time is not null").persist()
+        late = F.lit(False) if newest is None else at < newest - delay
+        counts = batch.agg(F.count_if(late & ~F.col("tick")).alias("late_rows"), F.max(at).alias("newest")).first()
+        newest = max((x for x in (newest, counts["newest"]) if x is not None), default=None)
+        count = spark.createDataFrame([(batch_id, counts["late_rows"])], "batch_id bigint, late_rows bigint")
+        count.coalesce(1).write.mode("overwrite").parquet(f"{report.path}_late_rows/batch={batch_id}")
+        # Rows between start and end take no part in a match.
+        used = ~late & ~F.col("tick") & ~F.coalesce(status.isin(EGG_IS_READY, SHIPPED), F.lit(False))
+        waiting = materialize(waiting.union(batch.where(used).select(*waiting.columns)))
+        batch.unpersist()
+        passed = F.lit(False) if newest is None else at < newest - delay
+        decided = waiting.where(passed)
+        report.upsert(patterns.delivery_duration(decided, within), version=batch_id + 1)
+        last = latest_by_key(decided.withColumn("place", F.struct("event_time", "seq")), ["order_id"], "place").select(*waiting.columns)
+        open_starts = last.where((status == NEW) & (at + bound > (newest or 0) - delay))
+        waiting.where(~passed).union(open_starts).write.mode("overwrite").parquet(f"{buffer}/batch={batch_id}")
+        spark.createDataFrame([(newest,)], "newest bigint").coalesce(1).write.mode("overwrite").parquet(f"{report.path}_clock/batch={batch_id}")
+
+    return _trigger(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
 
 
 RELEASE = "allocation_seq bigint, courier string, location string, event_time timestamp, due_time timestamp"

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hatchery import schemas
-from hatchery.functions import DELIVERED, HOME_LABEL, first_element, location_label, status_bucket
+from hatchery.functions import DELIVERED, HOME_LABEL, first_element, location_label, parse_interval, status_bucket
 from hatchery.operators import stages
 from hatchery.plans import rounds
-from hatchery.session import run_dir
+from hatchery.session import default_partitions, run_dir
 from hatchery.sources import logs
 from hatchery.sources.codecs import COURIERS_TOPIC, ORDERS_TOPIC
 from hatchery.sources.sinks import KeyedTable
@@ -45,7 +45,7 @@ def stream_current_orders(
     """Live current order table (latest record per order by seq)."""
     target, checkpoint = _folders(spark, "stream_current_orders", target, checkpoint)
     stream = stream_files(spark, _source(base_dir, "order_events", source), schemas.ORDER_LOG, max_files_per_trigger)
-    table = KeyedTable(spark, target, schemas.ORDER_LOG, ["order_id"])
+    table = KeyedTable(spark, target, schemas.ORDER_LOG, ["order_id"], default_partitions(spark))
     _run(jobs.start_latest_table(stream, ["order_id"], "seq", table, checkpoint, trigger=trigger))
     return table.read()
 
@@ -57,7 +57,7 @@ def stream_current_couriers(
     """Live courier dimension (latest record per courier by seq)."""
     target, checkpoint = _folders(spark, "stream_current_couriers", target, checkpoint)
     stream = stream_files(spark, _source(base_dir, "courier_updates", source), schemas.COURIER_LOG, max_files_per_trigger)
-    table = KeyedTable(spark, target, schemas.COURIER_LOG, ["courier"])
+    table = KeyedTable(spark, target, schemas.COURIER_LOG, ["courier"], default_partitions(spark))
     _run(jobs.start_latest_table(stream, ["courier"], "seq", table, checkpoint, trigger=trigger))
     return table.read()
 
@@ -147,16 +147,29 @@ def stream_delivered_per_courier(
 def stream_delivery_duration(
     spark: SparkSession, base_dir: str, target: str | None = None, checkpoint: str | None = None,
     source: str | None = None, max_files_per_trigger: int | None = None, trigger: dict | None = None,
-    lateness: str = "1 second",
+    lateness: str = "1 second", last: bool = True,
 ) -> DataFrame:
     """Live delivery duration report in event-time order with a lateness bound.
 
-    The number of rows dropped as late is written to ``<target>_late_rows``.
+    The number of rows dropped as late is written to ``<target>_late_rows``.  With
+    ``last`` no more records are expected, so the watermark then passes all that is
+    left.  Pass ``last=False`` to stop and resume later.
     """
     target, checkpoint = _folders(spark, "stream_delivery_duration", target, checkpoint)
-    stream = stream_files(spark, _source(base_dir, "order_events", source), schemas.ORDER_LOG, max_files_per_trigger)
-    report = KeyedTable(spark, target, schemas.DURATION_REPORT, ["order_id"])
-    _run(jobs.start_delivery_durations(stream, report, checkpoint, lateness, trigger=trigger))
+    report = KeyedTable(spark, target, schemas.DURATION_REPORT, ["order_id"], default_partitions(spark))
+    ticks = f"{target}_ticks"
+    clock.tick(spark, ticks)
+
+    def run() -> None:
+        stream = stream_files(spark, _source(base_dir, "order_events", source), schemas.ORDER_LOG, max_files_per_trigger)
+        _run(jobs.start_delivery_durations(stream, clock.replayed_ticks(spark, ticks), report, checkpoint, lateness, trigger=trigger))
+
+    run()
+    if last:
+        newest = spark.read.schema("newest bigint").parquet(f"{target}_clock").agg(F.max("newest")).first()[0]
+        if newest is not None:
+            clock.tick(spark, ticks, newest + parse_interval(lateness) + 1)
+            run()
     return report.read()
 
 

@@ -1,6 +1,7 @@
 """Report tables: replace, upsert, delete of emptied keys, idempotent reruns."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -61,3 +62,22 @@ def test_duration_upsert_job_is_idempotent(spark, sf0001, scratch):
     assert rows(table.read()) == once
     assert once == rows(records.upsert_delivery_durations(spark, sf0001))
     assert table.read().filter(F.col("order_id").isNull()).count() == 0
+
+
+def test_a_change_rewrites_one_bucket(spark, scratch):
+    table = KeyedTable(spark, scratch, schemas.PER_COURIER_REPORT, ["bunnyName"], buckets=8)
+    names = [None, *[f"courier {i}" for i in range(100)]]
+    table.upsert(spark.createDataFrame([(n, 1) for n in names], schemas.PER_COURIER_REPORT))
+    change = spark.createDataFrame([("courier 7", 2)], schemas.PER_COURIER_REPORT)
+    for _ in range(2):  # the second time is a retry
+        table.upsert(change, version=2)
+        assert len([f for f in os.listdir(f"{scratch}/files/version=2") if f.startswith("bucket=")]) == 1
+        assert rows(table.read()) == canonical([(n, 2 if n == "courier 7" else 1) for n in names])
+    assert rows(table.read(1)) == canonical([(n, 1) for n in names])
+    # A table opened with another number of buckets keeps its own, and a bucket may become empty.
+    again = KeyedTable(spark, scratch, schemas.PER_COURIER_REPORT, ["bunnyName"], buckets=3)
+    again.upsert(change.limit(0), deletes=table.read().select("bunnyName"))
+    assert again.read().count() == 0 and again.latest_version() == 3
+    assert len(again.unused_files(keep=1)) == 9 and again.unused_files(keep=3) == []
+    again.upsert(change)
+    assert again.reset() == 5 and again.read().count() == 0
