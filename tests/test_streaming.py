@@ -1,14 +1,17 @@
 """Streams equal their batch jobs, for any split into micro-batches and
 across a stop and restart."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hatchery import schemas
 from hatchery.plans import records, reports, state
 from hatchery.sources import tables
+from hatchery.streaming import jobs
 from hatchery.streaming import queries as sq
 from tests.oracle import canonical, spark_rows
 
@@ -152,3 +155,28 @@ def test_current_routes_stream_across_batches(spark, odd, tmp_path_factory, scra
     out = sq.stream_current_routes(spark, odd, source=folder + "/*", max_files_per_trigger=1,
                                    target=f"{scratch}/t", checkpoint=f"{scratch}/c")
     assert rows(out) == rows(state.current_routes(spark, odd))
+
+
+def test_durations_wait_for_the_watermark(spark, scratch):
+    # Orders made up for the test.  A match shows once the watermark has passed it, across stops, and nothing old stays buffered.
+    start = dt.datetime(2024, 1, 1)
+    files = [
+        [("a", 0, "New"), ("b", 10, "New"), ("a", 60, "Delivered")],
+        [("b", 20, "Delivered"), ("c", 100, "New"), ("c", 5, "New")],  # c's second row is late
+        [("d", 4000, "New"), ("c", 130, "Delivered")],
+        [("d", 4030, "Delivered")],
+    ]
+    shown, seq = [], 0
+    for i, part in enumerate(files):
+        log = []
+        for order, second, status in part:
+            seq += 1
+            log.append((seq, order, "x", start + dt.timedelta(seconds=second), status, None, None, start))
+        spark.createDataFrame(log, schemas.ORDER_LOG).coalesce(1).write.parquet(f"{scratch}/in/part{i}")
+        kwargs = dict(source=f"{scratch}/in/*", target=f"{scratch}/t", checkpoint=f"{scratch}/c", lateness="50 seconds")
+        report = sq.stream_delivery_duration(spark, "", last=i == len(files) - 1, **kwargs)
+        shown.append({r["order_id"]: r["duration_seconds"] for r in report.collect()})
+    assert shown == [{}, {"b": 10}, {"a": 60, "b": 10, "c": 30}, {"a": 60, "b": 10, "c": 30, "d": 30}]
+    assert sq.late_rows(spark, f"{scratch}/t").agg(F.sum("late_rows")).first()[0] == 1
+    last = spark.read.schema(jobs.BUFFERED + ", batch int").parquet(f"{scratch}/t_buffer").where("batch > 1")
+    assert {r["order_id"] for r in last.collect()} <= {"d"}
