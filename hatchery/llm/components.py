@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from hatchery.session import default_partitions, materialize
 
 LINKS_PER_TASK = 1_000_000
+HUB_SHARE = 1_000  # a node with more than one in so many links is a hub
+
+
+def _attach_least(links: DataFrame, least: DataFrame, most: int) -> DataFrame:
+    """Rows (b, least) for each link (a, b), with the least node that a has.
+
+    All links of a hub would meet in one task.  There are 2 * HUB_SHARE hubs at most, so these few
+    rows go to all tasks instead.
+    """
+    hubs = F.broadcast(least.where(F.col("links") > most).select(F.col("node").alias("a"), "least"))
+    others = least.where(F.col("links") <= most).select(F.col("node").alias("a"), "least")
+    rest = links.join(hubs.select("a"), "a", "left_anti").join(others, "a")
+    return links.join(hubs, "a").select("b", "least").union(rest.select("b", "least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,16 +33,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     The tasks of a step follow the number of links, since links are few beside documents.
     """
     edges = materialize(links.where("a <> b").selectExpr("greatest(a, b) as a", "least(a, b) as b").distinct())
-    tasks = min(1 + edges.count() // LINKS_PER_TASK, default_partitions(links.sparkSession))
+    n = edges.count()
+    tasks, most = min(1 + n // LINKS_PER_TASK, default_partitions(links.sparkSession)), max(n // HUB_SHARE, 100)
     while True:
         edges = edges.coalesce(tasks)
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).selectExpr("a as node", "least(a, least) as least")
+        least = both.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links")).selectExpr("a as node", "least(a, least) as least", "links")
         # Neighbours above a node move to its smallest neighbour; then each node links to the smallest one only.
-        large = both.where("b > a").join(least, F.col("a") == F.col("node")).selectExpr("b as a", "least as b")
+        large = _attach_least(both.where("b > a"), least, most).toDF("a", "b")
         large = materialize(large.union(least.where("least < node").select("node", "least")).coalesce(tasks))
-        lowest = large.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "node")
-        small = large.join(lowest, F.col("a") == F.col("node")).selectExpr("b as a", "least as b").where("a <> b")
+        lowest = large.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links")).withColumnRenamed("a", "node")
+        small = _attach_least(large, lowest, most).toDF("a", "b").where("a <> b")
         step = small.union(lowest.select("node", "least")).selectExpr("greatest(a, b) as a", "least(a, b) as b")
         step = materialize(step.coalesce(tasks).distinct().coalesce(tasks))
         # Done when every node has one link up at most, and none has links both up and down.

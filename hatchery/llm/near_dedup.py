@@ -14,7 +14,8 @@ and then at all that are left.
 
 These passes see a dense region in stretches, which part some pairs.  So each class
 of such a region is then compared with the region's best linked class, the likely
-original of its copies, and what is still apart with the whole region.
+original of its copies.  What is still apart after that meets by its rarest shingles,
+which finds every link that is left without comparing all with all.
 """
 
 from __future__ import annotations
@@ -23,8 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hatchery.llm.components import connected_components
@@ -39,7 +39,6 @@ REGION = 2  # leading values that documents must share to be compared
 BINS = 256  # of the sketch that estimates how alike two sets are
 NEIGHBOURS = 512  # documents of one stretch of an order that are compared with each other
 DENSE = 64  # classes from which on a region may lie in several stretches or partitions
-TILE = 1024  # classes of a dense region that one comparison takes from each side
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -200,10 +199,10 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def _dense(rows: DataFrame) -> DataFrame:
-    """Dense regions with several groups: the number of classes, the largest group, and how many are in others."""
+    """Dense regions with several groups."""
     sizes = rows.groupBy("region", "group").count().groupBy("region")
-    dense = sizes.agg(F.sum("count").alias("n"), F.max_by("group", "count").alias("main"), F.max("count").alias("most"))
-    return materialize(dense.where((F.col("n") > DENSE) & (F.col("most") < F.col("n"))).select("region", "n", "main", (F.col("n") - F.col("most")).alias("others")))
+    dense = sizes.agg(F.sum("count").alias("n"), F.max("count").alias("most"))
+    return materialize(dense.where((F.col("n") > DENSE) & (F.col("most") < F.col("n"))).select("region"))
 
 
 def _pairs_with_hubs(rows: DataFrame, dense: DataFrame, links: DataFrame) -> DataFrame:
@@ -215,58 +214,40 @@ def _pairs_with_hubs(rows: DataFrame, dense: DataFrame, links: DataFrame) -> Dat
     return apart.selectExpr("least(node, hub.node) as a", "greatest(node, hub.node) as b").distinct()
 
 
-def _common(own: pa.ListArray, other: pa.ListArray) -> np.ndarray:
-    """The number of shingles that each set of `own` shares with each of `other`."""
-    sides = [(x.flatten().to_numpy(), np.repeat(np.arange(len(x)), x.value_lengths().to_numpy()), len(x)) for x in (own, other)]
-    shared = np.intersect1d(sides[0][0], sides[1][0])
-    out = np.zeros((len(own), len(other)), np.float32)
-    for at in range(0, len(shared), 4096):
-        keys, has = shared[at : at + 4096], []
-        for values, row, n in sides:
-            place = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-            found = keys[place] == values
-            has.append(np.zeros((n, len(keys)), np.float32))
-            has[-1][row[found], place[found]] = 1
-        out += has[0] @ has[1].T
-    return out
+def _prefixes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each class: shingles that others have too, rarest first, with their position in the set's order.
+
+    A shingle that no other class has comes first in the order and can match nothing, so
+    only their number matters.
+    """
+    shingles = nodes.join(sets, "node").select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").count().where("count > 1")
+    own = Window.partitionBy("node")
+    rows = shingles.join(shared, "shingle").withColumn("known", F.count("*").over(own))
+    place = F.col("size") - F.col("known") + F.row_number().over(own.orderBy("count", "shingle"))
+    return rows.select("node", "group", "size", "shingle", place.alias("place"))
 
 
-def _links_between(rows: pa.Table, similarity: float) -> pa.Table:
-    """Links (a, b) that join all classes which links between the two sides of a tile join."""
-    own, other = (rows.filter(x).combine_chunks() for x in (rows["own_side"], pc.invert(rows["own_side"])))
-    a, b = [], []
-    if len(own) and len(other):
-        sets = [x["shingles"].combine_chunks() for x in (own, other)]
-        common = _common(*sets)
-        union = np.add.outer(*[x.value_lengths().to_numpy() for x in sets]) - common
-        linked = (100 * common >= round(100 * similarity) * union) & (own["group"].to_numpy()[:, None] != other["group"].to_numpy())
-        nodes, joined = other["node"].to_numpy(), np.arange(len(other))
-        for node, row in zip(own["node"].to_numpy(), linked):
-            at = np.flatnonzero(row)
-            parts, first = np.unique(joined[at], return_index=True)
-            if len(at):
-                joined[np.isin(joined, parts)] = parts[0]
-            a += [node] * len(first)
-            b += nodes[at[first]].tolist()
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-
-def _links_of_the_rest(rows: DataFrame, dense: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) of all classes outside a dense region's largest group with the whole region, in tiles."""
-    tiles = dense.select("region", "main", F.ceil(F.col("others") / TILE).alias("owns"), F.ceil(F.col("n") / TILE).alias("others"))
-    rows = rows.join(tiles, "region").join(sets, "node")
-    place = F.xxhash64("node")
-
-    def side(rows: DataFrame, own: Column, other: Column, own_side: bool) -> DataFrame:
-        rows = rows.withColumn("own", own).withColumn("other", other)
-        return rows.select("region", "own", "other", F.lit(own_side).alias("own_side"), "node", "group", "shingles")
-
-    def each(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-
-    both = side(rows.where("group <> main"), F.pmod(place, "owns"), each("others"), True)
-    both = both.union(side(rows, each("owns"), F.pmod(place, "others"), False))
-    return both.groupBy("region", "own", "other").applyInArrow(lambda tile: _links_between(tile, similarity), "a bigint, b bigint")
+def _pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) of classes in different groups that may be linked: a prefix-filtered join.
+
+    If two sets are alike enough, they share one of their rarest shingles: the larger set
+    misses too few of its own to hide it.  How many of the rarest count follows from
+    the similarity, for the smaller set also from its being the smaller one.  Sets that only share
+    common text have more shingles of their own than that, and never meet.
+    """
+    ratio = round(100 * similarity)
+    size, place = F.col("size"), F.col("place")
+    rows = materialize(_prefixes(nodes, sets).where(place <= size - F.ceil(size * ratio / 100) + 1))
+    small = rows.where(place <= size - F.ceil(size * 2 * ratio / (100 + ratio)) + 1).select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "group", "size", "place")])
+    large = rows.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "group", "size", "place")])
+    pairs = small.join(large, "shingle").where(
+        "group_a <> group_b and (size_a < size_b or size_a = size_b and node_a < node_b)"
+    ).where(F.col("size_a") * 100 >= F.col("size_b") * ratio)
+    # Up to the first shingle in common the sets share nothing, which bounds what they can share in all.
+    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) + 1
+    pairs = pairs.where(rest * (100 + ratio) >= (F.col("size_a") + F.col("size_b")) * ratio)
+    return pairs.selectExpr("least(node_a, node_b) as a", "greatest(node_a, node_b) as b").distinct()
 
 
 def _with_groups(classes: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -288,7 +269,8 @@ def _join_dense_regions(close: DataFrame, sets: DataFrame, links: DataFrame | No
             rows = _regions(materialize(_with_groups(close, groups)))
             dense = _dense(rows)
     if not dense.isEmpty():
-        found = materialize(_links_of_the_rest(rows, dense, sets, similarity))
+        nodes = rows.join(dense.select("region"), "region", "left_semi").select("node", "group").distinct()
+        found = _compare(_pairs_by_rare_shingles(nodes, sets, similarity), sets, similarity).where("linked").select("a", "b")
         if not found.isEmpty():
             groups = connected_components(found if links is None else links.union(found))
     return groups
