@@ -199,10 +199,10 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def _dense(rows: DataFrame) -> DataFrame:
-    """Dense regions with several groups."""
+    """Dense regions with several groups, and the largest group of each."""
     sizes = rows.groupBy("region", "group").count().groupBy("region")
-    dense = sizes.agg(F.sum("count").alias("n"), F.max("count").alias("most"))
-    return materialize(dense.where((F.col("n") > DENSE) & (F.col("most") < F.col("n"))).select("region"))
+    dense = sizes.agg(F.sum("count").alias("n"), F.max_by("group", "count").alias("main"), F.max("count").alias("most"))
+    return materialize(dense.where((F.col("n") > DENSE) & (F.col("most") < F.col("n"))).select("region", "main"))
 
 
 def _pairs_with_hubs(rows: DataFrame, dense: DataFrame, links: DataFrame) -> DataFrame:
@@ -215,13 +215,13 @@ def _pairs_with_hubs(rows: DataFrame, dense: DataFrame, links: DataFrame) -> Dat
 
 
 def _prefixes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each class: shingles that others have too, rarest first, with their position in the set's order.
+    """For each class: the shingles by which it can meet another group, rarest first, with their position in the set's order.
 
-    A shingle that no other class has comes first in the order and can match nothing, so
-    only their number matters.
+    These are shingles that several classes have, one of them outside its region's largest
+    group.  All others come first in the order and can match nothing, so only their number matters.
     """
-    shingles = nodes.join(sets, "node").select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").count().where("count > 1")
+    shingles = nodes.join(sets, "node").select("node", "group", "outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.max("outside").alias("outside")).where("count > 1 and outside").drop("outside")
     own = Window.partitionBy("node")
     rows = shingles.join(shared, "shingle").withColumn("known", F.count("*").over(own))
     place = F.col("size") - F.col("known") + F.row_number().over(own.orderBy("count", "shingle"))
@@ -269,7 +269,7 @@ def _join_dense_regions(close: DataFrame, sets: DataFrame, links: DataFrame | No
             rows = _regions(materialize(_with_groups(close, groups)))
             dense = _dense(rows)
     if not dense.isEmpty():
-        nodes = rows.join(dense.select("region"), "region", "left_semi").select("node", "group").distinct()
+        nodes = rows.join(dense, "region").groupBy("node", "group").agg(F.max(F.col("group") != F.col("main")).alias("outside"))
         found = _compare(_pairs_by_rare_shingles(nodes, sets, similarity), sets, similarity).where("linked").select("a", "b")
         if not found.isEmpty():
             groups = connected_components(found if links is None else links.union(found))
