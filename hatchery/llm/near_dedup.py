@@ -39,6 +39,7 @@ REGION = 2  # leading values that documents must share to be compared
 BINS = 256  # of the sketch that estimates how alike two sets are
 NEIGHBOURS = 512  # documents of one stretch of an order that are compared with each other
 DENSE = 64  # classes from which on a region may lie in several stretches or partitions
+CLASSES_PER_TASK = 10_000  # of dense regions
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -220,12 +221,15 @@ def _prefixes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     These are shingles that several classes have, one of them outside its region's largest
     group.  All others come first in the order and can match nothing, so only their number matters.
     """
-    shingles = nodes.join(sets, "node").select("node", "group", "outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    # Dense regions are few beside all documents, so the tasks follow the number of their classes.
+    nodes = materialize(nodes)
+    tasks = min(1 + nodes.count() // CLASSES_PER_TASK, default_partitions(nodes.sparkSession))
+    shingles = nodes.join(sets, "node").coalesce(tasks).select("node", "group", "outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.max("outside").alias("outside")).where("count > 1 and outside").drop("outside")
     own = Window.partitionBy("node")
     rows = shingles.join(shared, "shingle").withColumn("known", F.count("*").over(own))
     place = F.col("size") - F.col("known") + F.row_number().over(own.orderBy("count", "shingle"))
-    return rows.select("node", "group", "size", "shingle", place.alias("place"))
+    return rows.select("node", "group", "size", "shingle", place.alias("place")).coalesce(tasks)
 
 
 def _pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -270,7 +274,8 @@ def _join_dense_regions(close: DataFrame, sets: DataFrame, links: DataFrame | No
             dense = _dense(rows)
     if not dense.isEmpty():
         nodes = rows.join(dense, "region").groupBy("node", "group").agg(F.max(F.col("group") != F.col("main")).alias("outside"))
-        found = _compare(_pairs_by_rare_shingles(nodes, sets, similarity), sets, similarity).where("linked").select("a", "b")
+        pairs = materialize(_pairs_by_rare_shingles(nodes, sets, similarity))
+        found = pairs if pairs.isEmpty() else _compare(pairs, sets, similarity).where("linked").select("a", "b")
         if not found.isEmpty():
             groups = connected_components(found if links is None else links.union(found))
     return groups
