@@ -40,6 +40,7 @@ BINS = 256  # of the sketch that estimates how alike two sets are
 NEIGHBOURS = 512  # documents of one stretch of an order that are compared with each other
 DENSE = 64  # classes from which on a region may lie in several stretches or partitions
 CLASSES_PER_TASK = 10_000  # of dense regions
+SENT_ROWS = 200_000  # the most rows of a few numbers each that a join sends to every task
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -215,6 +216,11 @@ def _pairs_with_hubs(rows: DataFrame, dense: DataFrame, links: DataFrame) -> Dat
     return apart.selectExpr("least(node, hub.node) as a", "greatest(node, hub.node) as b").distinct()
 
 
+def _sent(rows: DataFrame, n: int) -> DataFrame:
+    """The n rows, to be sent to every task if they are few; otherwise a join shuffles them."""
+    return F.broadcast(rows) if n <= SENT_ROWS else rows
+
+
 def _prefixes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """For each class: the shingles by which it can meet another group, rarest first, with their position in the set's order.
 
@@ -223,11 +229,13 @@ def _prefixes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """
     # Dense regions are few beside all documents, so the tasks follow the number of their classes.
     nodes = materialize(nodes)
-    tasks = min(1 + nodes.count() // CLASSES_PER_TASK, default_partitions(nodes.sparkSession))
-    shingles = nodes.join(sets, "node").coalesce(tasks).select("node", "group", "outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    n = nodes.count()
+    tasks = min(1 + n // CLASSES_PER_TASK, default_partitions(nodes.sparkSession))
+    shingles = sets.join(_sent(nodes, n), "node").coalesce(tasks).select("node", "group", "outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.max("outside").alias("outside")).where("count > 1 and outside").drop("outside")
+    shared = materialize(shared)
     own = Window.partitionBy("node")
-    rows = shingles.join(shared, "shingle").withColumn("known", F.count("*").over(own))
+    rows = shingles.join(_sent(shared, shared.count()), "shingle").withColumn("known", F.count("*").over(own))
     place = F.col("size") - F.col("known") + F.row_number().over(own.orderBy("count", "shingle"))
     return rows.select("node", "group", "size", "shingle", place.alias("place")).coalesce(tasks)
 
