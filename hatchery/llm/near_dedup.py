@@ -24,10 +24,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hatchery.llm.components import connected_components
+from hatchery.llm.components import LINKS_PER_TASK, connected_components
 from hatchery.llm.textblocks import NON_SPACE, Texts, Words, blocks, mix, run_hashes, sums
 from hatchery.session import default_partitions, materialize
 
@@ -157,13 +157,16 @@ def _likely_pairs(classes: DataFrame, similarity: float, partners: int) -> DataF
     return rows.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _regions(classes: DataFrame) -> DataFrame:
-    """node, group, tree and region of each class in each tree."""
-    regions = F.transform(
+def _region_of_each_tree() -> Column:
+    return F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda t: F.xxhash64(t, F.substring("signature", t * (4 * DEPTH) + 1, F.lit(4 * REGION))),
     )
-    return classes.select("node", "group", F.posexplode(regions).alias("tree", "region"))
+
+
+def _regions(classes: DataFrame) -> DataFrame:
+    """node, group, tree and region of each class in each tree."""
+    return classes.select("node", "group", F.posexplode("regions").alias("tree", "region"))
 
 
 def _mixed(classes: DataFrame) -> DataFrame:
@@ -174,8 +177,13 @@ def _mixed(classes: DataFrame) -> DataFrame:
     return classes.join(trees, "node")
 
 
-def _sets(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
-    """node and its set, each shingle as 32 bits, read from one document of each class."""
+def _sent(rows: DataFrame, n: int) -> DataFrame:
+    """The n rows, to be sent to every task if they are few; otherwise a join shuffles them."""
+    return F.broadcast(rows) if n <= SENT_ROWS else rows
+
+
+def _sets(docs: DataFrame, classes: DataFrame, n: int, shingle: int) -> DataFrame:
+    """node and its set, each shingle as 32 bits, read from one document of each of the n classes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +195,7 @@ def _sets(docs: DataFrame, classes: DataFrame, shingle: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([block.column(0), own], names=["node", "shingles"]).filter(right)
 
     wanted = classes.select(F.col("first_id").alias("doc_id"), "node")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(wanted, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(_sent(wanted, n), "doc_id")
     return texts.select("node", "text").mapInArrow(run, "node bigint, shingles array<int>").dropDuplicates(["node"])
 
 
@@ -197,7 +205,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     pairs = pairs.join(sets.select(F.col("node").alias("b"), "shingles"), "b")
     common = F.size(F.array_intersect("own", "shingles"))
     union = F.size("own") + F.size("shingles") - common
-    return materialize(pairs.select("a", "b", (100 * common >= round(100 * similarity) * union).alias("linked")))
+    compared = materialize(pairs.select("a", "b", (100 * common >= round(100 * similarity) * union).alias("linked")))
+    return compared.coalesce(1 + compared.count() // LINKS_PER_TASK)
 
 
 def _dense(rows: DataFrame) -> DataFrame:
@@ -216,11 +225,6 @@ def _pairs_with_hubs(rows: DataFrame, dense: DataFrame, links: DataFrame) -> Dat
     return apart.selectExpr("least(node, hub.node) as a", "greatest(node, hub.node) as b").distinct()
 
 
-def _sent(rows: DataFrame, n: int) -> DataFrame:
-    """The n rows, to be sent to every task if they are few; otherwise a join shuffles them."""
-    return F.broadcast(rows) if n <= SENT_ROWS else rows
-
-
 def _prefixes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """For each class: the shingles by which it can meet another group, rarest first, with their position in the set's order.
 
@@ -270,7 +274,7 @@ def _with_groups(classes: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 def _join_dense_regions(close: DataFrame, sets: DataFrame, links: DataFrame | None, similarity: float) -> DataFrame | None:
     """The groups (node, component) by links, and by those within dense regions between groups that are still apart."""
-    close, groups = close.select("node", "signature"), None if links is None else connected_components(links)
+    close, groups = close.select("node", "regions"), None if links is None else connected_components(links)
     rows = _regions(materialize(_with_groups(close, groups)))
     dense = _dense(rows)
     if links is not None and not dense.isEmpty():
@@ -300,9 +304,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, shingle: in
     """
     signed = materialize(_sign(docs, shingle))
     classes = signed.where("node is not null and doc_id is not null").groupBy("node")
-    classes = materialize(classes.agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")))
-    close = materialize(_mixed(classes.withColumn("group", F.col("node"))).drop("group"))
-    sets = materialize(_sets(docs, close, shingle))
+    classes = materialize(classes.agg(F.min("doc_id").alias("first_id"), F.first(_region_of_each_tree()).alias("regions")))
+    # Signatures, sketches and sets are long, so only classes that share a region take theirs along.
+    close = materialize(_mixed(classes.withColumn("group", F.col("node"))).select("node", "first_id", "trees"))
+    n = close.count()
+    sets = materialize(_sets(docs, close, n, shingle))
+    signatures = signed.select("node", "signature", "sketch").join(_sent(close.select("node", "trees"), n), "node")
+    close = materialize(signatures.dropDuplicates(["node"]).withColumn("regions", _region_of_each_tree()))
 
     state = close.withColumn("group", F.col("node")).withColumn("tried", F.array().cast("array<bigint>"))
     tried, groups = None, None
