@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hatchery.llm.components import LINKS_PER_TASK, connected_components
@@ -40,6 +40,7 @@ BINS = 256  # of the sketch that estimates how alike two sets are
 NEIGHBOURS = 512  # documents of one stretch of an order that are compared with each other
 DENSE = 64  # classes from which on a region may lie in several stretches or partitions
 CLASSES_PER_TASK = 10_000  # of dense regions
+RARITY_BINS = 1 << 21  # of shingles, in the table of their counts that every task gets
 SENT_ROWS = 200_000  # the most rows of a few numbers each that a join sends to every task
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -225,23 +226,44 @@ def _pairs_with_hubs(rows: DataFrame, dense: DataFrame, links: DataFrame) -> Dat
     return apart.selectExpr("least(node, hub.node) as a", "greatest(node, hub.node) as b").distinct()
 
 
-def _prefixes(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each class: the shingles by which it can meet another group, rarest first, with their position in the set's order.
+def _rarities(classes: DataFrame) -> np.ndarray:
+    """How many classes have the shingles of each bin; 0 if these cannot link two groups.
 
-    These are shingles that several classes have, one of them outside its region's largest
-    group.  All others come first in the order and can match nothing, so only their number matters.
+    They can if several classes have them, one of them outside its region's largest group.
+    """
+    shingles = classes.select("outside", F.explode("shingles").alias("shingle"))
+    bins = shingles.groupBy(F.pmod("shingle", F.lit(RARITY_BINS)).alias("bin")).agg(F.count("*").alias("count"), F.max("outside").alias("outside"))
+    found = bins.where("count > 1 and outside").select("bin", "count").toArrow()
+    out = np.zeros(RARITY_BINS, np.int64)
+    out[found["bin"].to_numpy()] = found["count"].to_numpy()
+    return out
+
+
+def _rarest_shingles(nodes: DataFrame, sets: DataFrame, ratio: int) -> DataFrame:
+    """For each class: its rarest shingles, of which it shares one with all that are alike enough, and their places in the set's order.
+
+    All sets follow one order: by the rarity of a shingle's bin, then by the shingle.  Those that
+    cannot link two groups come first and match nothing, so only their number matters.
     """
     # Dense regions are few beside all documents, so the tasks follow the number of their classes.
     nodes = materialize(nodes)
     n = nodes.count()
     tasks = min(1 + n // CLASSES_PER_TASK, default_partitions(nodes.sparkSession))
-    shingles = sets.join(_sent(nodes, n), "node").coalesce(tasks).select("node", "group", "outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.max("outside").alias("outside")).where("count > 1 and outside").drop("outside")
-    shared = materialize(shared)
-    own = Window.partitionBy("node")
-    rows = shingles.join(_sent(shared, shared.count()), "shingle").withColumn("known", F.count("*").over(own))
-    place = F.col("size") - F.col("known") + F.row_number().over(own.orderBy("count", "shingle"))
-    return rows.select("node", "group", "size", "shingle", place.alias("place")).coalesce(tasks)
+    classes = sets.join(_sent(nodes, n), "node").coalesce(tasks).select("node", "group", "outside", "shingles")
+    sent = nodes.sparkSession.sparkContext.broadcast(_rarities(classes))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rarities = sent.value
+        for batch in batches:
+            for node, group, shingles in zip(batch.column(0), batch.column(1), batch.column(2)):
+                own = shingles.values.to_numpy()
+                rarity = rarities[own % RARITY_BINS]
+                first = np.lexsort((own, rarity))[: len(own) * (100 - ratio) // 100 + 1]
+                place = np.flatnonzero(rarity[first])
+                columns = [pa.repeat(node, len(place)), pa.repeat(group, len(place)), pa.array(np.full(len(place), len(own))), pa.array(own[first[place]]), pa.array(place + 1)]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "group", "size", "shingle", "place"])
+
+    return classes.drop("outside").mapInArrow(run, "node bigint, group bigint, size bigint, shingle int, place bigint")
 
 
 def _pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -254,7 +276,7 @@ def _pairs_by_rare_shingles(nodes: DataFrame, sets: DataFrame, similarity: float
     """
     ratio = round(100 * similarity)
     size, place = F.col("size"), F.col("place")
-    rows = materialize(_prefixes(nodes, sets).where(place <= size - F.ceil(size * ratio / 100) + 1))
+    rows = materialize(_rarest_shingles(nodes, sets, ratio))
     small = rows.where(place <= size - F.ceil(size * 2 * ratio / (100 + ratio)) + 1).select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "group", "size", "place")])
     large = rows.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "group", "size", "place")])
     pairs = small.join(large, "shingle").where(
