@@ -231,8 +231,19 @@ def _rarities(classes: DataFrame) -> np.ndarray:
 
     They can if several classes have them, one of them outside its region's largest group.
     """
-    shingles = classes.select("outside", F.explode("shingles").alias("shingle"))
-    bins = shingles.groupBy(F.pmod("shingle", F.lit(RARITY_BINS)).alias("bin")).agg(F.count("*").alias("count"), F.max("outside").alias("outside"))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, outside = np.zeros(RARITY_BINS, np.int64), np.zeros(RARITY_BINS, bool)
+        for batch in batches:
+            for is_outside, shingles in zip(batch.column(0).to_pylist(), batch.column(1)):
+                bins = shingles.values.to_numpy() % RARITY_BINS
+                np.add.at(counts, bins, 1)
+                outside[bins] |= is_outside
+        bins = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(bins), pa.array(counts[bins]), pa.array(outside[bins])], names=["bin", "count", "outside"])
+
+    bins = classes.select("outside", "shingles").mapInArrow(count, "bin bigint, count bigint, outside boolean")
+    bins = bins.groupBy("bin").agg(F.sum("count").alias("count"), F.max("outside").alias("outside"))
     found = bins.where("count > 1 and outside").select("bin", "count").toArrow()
     out = np.zeros(RARITY_BINS, np.int64)
     out[found["bin"].to_numpy()] = found["count"].to_numpy()
