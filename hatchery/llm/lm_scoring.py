@@ -187,12 +187,17 @@ class Weights:
     def member_rows(features: list[np.ndarray], classes: np.ndarray) -> list[np.ndarray]:
         return [(mix((f * CLASSES + classes).astype(np.uint64)) % np.uint64(MEMBER_FEATURES)).astype(np.int64) for f in features]
 
-    def log_softmax(self, level: int, rows: list[np.ndarray]) -> np.ndarray:
-        logits = self.levels[level][rows[0]]
+    def logits(self, level: int, rows: list[np.ndarray]) -> np.ndarray:
+        """The sums of each token's weights, less the largest of them."""
+        out = self.levels[level].take(rows[0], axis=0)
         for r in rows[1:]:
-            logits += self.levels[level][r]
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+            out += self.levels[level].take(r, axis=0)
+        out -= out.max(axis=1, keepdims=True)
+        return out
+
+    def log_chosen(self, level: int, rows: list[np.ndarray], target: np.ndarray) -> np.ndarray:
+        logits = self.logits(level, rows)
+        return logits[np.arange(len(target)), target] - np.log(np.exp(logits).sum(axis=1))
 
     def log_probabilities(self, outcomes: np.ndarray, offsets: np.ndarray, end: int, size: int = 8192) -> np.ndarray:
         """The natural logarithm of each outcome's probability, given the words before it."""
@@ -200,8 +205,7 @@ class Weights:
         for i in range(0, len(outcomes), size):
             some = slice(i, i + size)
             rows, (first, second) = [f[some] for f in features], np.divmod(outcomes[some], MEMBERS)
-            own = np.arange(len(first))
-            out[some] = self.log_softmax(0, rows)[own, first] + self.log_softmax(1, self.member_rows(rows, first))[own, second]
+            out[some] = self.log_chosen(0, rows, first) + self.log_chosen(1, self.member_rows(rows, first), second)
         return out
 
     def learn(self, outcomes: np.ndarray, offsets: np.ndarray, end: int, size: int = 8192) -> None:
@@ -211,13 +215,16 @@ class Weights:
             some = slice(i, i + size)
             rows, (first, second) = [f[some] for f in features], np.divmod(outcomes[some], MEMBERS)
             for level, at, target in ((0, rows, first), (1, self.member_rows(rows, first), second)):
-                error = np.exp(self.log_softmax(level, at))
+                error = np.exp(self.logits(level, at))
+                error /= error.sum(axis=1, keepdims=True)
                 error[np.arange(len(target)), target] -= 1
                 for r in at:
-                    order = np.argsort(r, kind="stable")
-                    known, start = np.unique(r[order], return_index=True)
-                    gradient = np.add.reduceat(error[order], start)
-                    self.squares[level][known] += (gradient**2).mean(axis=1, keepdims=True)
+                    order = np.argsort(r.astype(np.uint16), kind="stable")  # numbers of 16 bits sort in linear time
+                    ordered = r[order]
+                    start = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+                    known = ordered[start]
+                    gradient = error.sum(axis=0, keepdims=True) if len(known) == 1 else np.add.reduceat(error.take(order, axis=0), start)
+                    self.squares[level][known] += np.einsum("ij,ij->i", gradient, gradient)[:, None] / gradient.shape[1]
                     self.levels[level][known] -= STEP * gradient / np.sqrt(self.squares[level][known])
 
 
