@@ -110,12 +110,24 @@ class Rounds:
 
     def __init__(self, spark: SparkSession, target: str, settings: RoundSettings, previous: int | None = None):
         self.spark, self.target, self.settings, self.previous = spark, target, settings, previous
+        self.couriers, self.routes = self._last("couriers", self.COURIERS), self._last("routes", self.ROUTES)
         self.places: DataFrame | None = None
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        if self.previous is None:
+    def _last(self, name: str, schema: str) -> DataFrame:
+        """A table as the last round that changed it has left it.  No table loses rows, so an empty version is no loss."""
+        newest = None
+        if self.previous is not None:
+            versions = self.spark.read.schema(schema + ", round long").parquet(f"{self.target}/{name}")
+            newest = versions.where(F.col("round") <= self.previous).agg(F.max("round")).first()[0]
+        if newest is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.target}/{name}/round={self.previous}")
+        return self.spark.read.schema(schema).parquet(f"{self.target}/{name}/round={newest}")
+
+    def _waiting(self) -> DataFrame:
+        if self.previous is None:
+            return self.spark.createDataFrame([], WAITING)
+        before = self.spark.read.schema(OUTCOME).parquet(f"{self.target}/outcomes/round={self.previous}")
+        return before.where(F.col("outcome") != SHIPPED_OUTCOME).select("order_id", "location", "event_time", "seq")
 
     def run(self, r: int, rows: DataFrame, kinds: set[str]) -> DataFrame:
         """Run round r on its first records, which hold ``kinds`` of rows, and return its outcomes."""
@@ -127,22 +139,18 @@ class Rounds:
         def of(kind: str, *columns: str | Column) -> DataFrame:
             return rows.where((F.col("kind") == kind) & F.col("ready")).select(*columns)
 
-        couriers = self._read("couriers", self.COURIERS)
-        if COURIER in kinds:
-            couriers = couriers.union(of(COURIER, "entity", "event_time"))
-            self.places = None
-        self.couriers = couriers = write(couriers.coalesce(1) if COURIER not in kinds else couriers, "couriers")
+        first = self.previous is None  # writes every table, so that a later run finds it
+        if COURIER in kinds or first:
+            self.couriers, self.places = write(self.couriers.union(of(COURIER, "entity", "event_time")), "couriers"), None
+        if ROUTE in kinds or first:
+            self.routes = write(latest_by_key(self.routes.union(of(ROUTE, "location", "seq", "distance")), ["location"]), "routes")
         if self.places is None:
-            self.places = materialize(global_position(couriers.select("courier"), ["courier"], "k"))
+            self.places = materialize(global_position(self.couriers.select("courier"), ["courier"], "k"))
             self.free = self.places.count()
-        routes = self._read("routes", self.ROUTES)
-        if ROUTE in kinds:
-            routes = latest_by_key(routes.union(of(ROUTE, "location", "seq", "distance")), ["location"])
-        routes = write(routes.coalesce(1) if ROUTE not in kinds else routes, "routes")
-        waiting = self._read("outcomes", OUTCOME).where(F.col("outcome") != SHIPPED_OUTCOME).select("order_id", "location", "event_time", "seq")
+        waiting = self._waiting()
         if ORDER in kinds:
             waiting = waiting.union(of(ORDER, "entity", "location", "event_time", "seq"))
-        live = routes.where("distance is not null").select("location", "distance")
+        live = self.routes.where("distance is not null").select("location", "distance")
         outcomes = write(_outcomes(waiting, live, self.places, self.free, self.settings), "outcomes")
         self.previous = r
         return outcomes
