@@ -192,12 +192,12 @@ class Weights:
         out = self.levels[level].take(rows[0], axis=0)
         for r in rows[1:]:
             out += self.levels[level].take(r, axis=0)
-        out -= out.max(axis=1, keepdims=True)
+        out -= np.ascontiguousarray(out.T).max(axis=0)[:, None]  # numpy is slow at the maxima of short rows
         return out
 
     def log_chosen(self, level: int, rows: list[np.ndarray], target: np.ndarray) -> np.ndarray:
         logits = self.logits(level, rows)
-        return logits[np.arange(len(target)), target] - np.log(np.exp(logits).sum(axis=1))
+        return logits[np.arange(len(target)), target] - np.log(np.einsum("ij->i", np.exp(logits)))
 
     def log_probabilities(self, outcomes: np.ndarray, offsets: np.ndarray, end: int, size: int = 8192) -> np.ndarray:
         """The natural logarithm of each outcome's probability, given the words before it."""
@@ -216,7 +216,7 @@ class Weights:
             rows, (first, second) = [f[some] for f in features], np.divmod(outcomes[some], MEMBERS)
             for level, at, target in ((0, rows, first), (1, self.member_rows(rows, first), second)):
                 error = np.exp(self.logits(level, at))
-                error /= error.sum(axis=1, keepdims=True)
+                error /= np.einsum("ij->i", error)[:, None]
                 error[np.arange(len(target)), target] -= 1
                 for r in at:
                     order = np.argsort(r.astype(np.uint16), kind="stable")  # numbers of 16 bits sort in linear time
@@ -224,8 +224,10 @@ class Weights:
                     start = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
                     known = ordered[start]
                     gradient = error.sum(axis=0, keepdims=True) if len(known) == 1 else np.add.reduceat(error.take(order, axis=0), start)
-                    self.squares[level][known] += np.einsum("ij,ij->i", gradient, gradient)[:, None] / gradient.shape[1]
-                    self.levels[level][known] -= STEP * gradient / np.sqrt(self.squares[level][known])
+                    squares = self.squares[level][known] + np.einsum("ij,ij->i", gradient, gradient)[:, None] / gradient.shape[1]
+                    self.squares[level][known] = squares
+                    gradient *= STEP / np.sqrt(squares)
+                    self.levels[level][known] -= gradient
 
 
 def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
