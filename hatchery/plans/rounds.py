@@ -36,38 +36,42 @@ def _round_of(moment: str, seconds: int) -> Column:
     return ((us - F.pmod(us, width)) / width).cast("long")
 
 
-def tagged_logs(orders: DataFrame, couriers: DataFrame, routes: DataFrame, seconds: int) -> DataFrame:
+def tagged_logs(orders: DataFrame, couriers: DataFrame, routes: DataFrame) -> DataFrame:
     """The three logs as one, with what rounds need of them.
 
-    entity is what counts once: a ready order, a courier, or one version of a route.
-    Every record also counts, with ``ready`` false, for its round, so that no round of the logs is skipped.
+    entity is what counts once: a ready order, a courier, or one version of a route.  Records that
+    are not ``ready`` only show which rounds their log has, so that none is skipped.
     """
-    columns = ["kind", "name", "seq", "ingest_time", "location", "event_time", "distance", "usable"]
+    columns = ["kind", "entity", "ready", "seq", "ingest_time", "location", "event_time", "distance"]
     length = F.when(F.col("route").isNotNull(), F.size("route")).alias("distance")
+    is_ready = F.coalesce(F.col("status") == EGG_IS_READY, F.lit(False)).alias("ready")
     logs = [
-        orders.drop("distance").select("*", F.lit(ORDER).alias("kind"), F.col("order_id").alias("name"), (F.col("status") == EGG_IS_READY).alias("usable")),
-        couriers.select("*", F.lit(COURIER).alias("kind"), F.col("courier").alias("name"), F.col("courier").isNotNull().alias("usable")),
-        routes.select("*", F.lit(ROUTE).alias("kind"), F.col("seq").cast("string").alias("name"), F.lit(True).alias("usable"), length),
+        orders.drop("distance").select("*", F.lit(ORDER).alias("kind"), F.col("order_id").alias("entity"), is_ready),
+        couriers.drop("location").select("*", F.lit(COURIER).alias("kind"), F.col("courier").alias("entity"), F.col("courier").isNotNull().alias("ready")),
+        routes.select("*", F.lit(ROUTE).alias("kind"), F.col("seq").cast("string").alias("entity"), F.lit(True).alias("ready"), length),
     ]
-    rows = _union([log.select(*[c for c in columns if c in log.columns]) for log in logs])
-    own = F.struct(F.col("name").alias("entity"), F.lit(True).alias("ready"))
-    its_round = F.struct(_round_of("ingest_time", seconds).cast("string").alias("entity"), F.lit(False).alias("ready"))
-    counted = F.explode(F.when(F.col("usable"), F.array(own, its_round)).otherwise(F.array(its_round))).alias("c")
-    return rows.select("kind", "seq", "ingest_time", "location", "event_time", "distance", counted).select("*", "c.entity", "c.ready").drop("c")
-
-
-def _union(logs: list[DataFrame]) -> DataFrame:
-    first, *others = logs
+    first, *others = [log.select(*[c for c in columns if c in log.columns]) for log in logs]
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
 
 
 def first_records(tagged: DataFrame) -> DataFrame:
-    """Each entity's first record; a record that arrives again only shows how far its log is (latest_time)."""
-    row = F.struct("seq", "ingest_time", "location", "event_time", "distance")
-    firsts = tagged.groupBy("kind", "entity", "ready").agg(F.min_by(row, "seq").alias("r"), F.max("ingest_time").alias("latest_time"))
-    return firsts.select("kind", "entity", "ready", "r.*", "latest_time")
+    """Each entity's first ready record; one that arrives again counts for nothing."""
+    ready = tagged.where("ready")
+    times = ["ingest_time", "event_time"]
+    # Couriers have many records each and need only numbers of them, which Spark groups without sorting.
+    couriers = ready.where(F.col("kind") == COURIER).groupBy("kind", "entity").agg(F.min("seq").alias("seq"), *[F.min_by(c, "seq").alias(c) for c in times])
+    row = F.struct("seq", *times, "location", "distance")
+    others = ready.where(F.col("kind") != COURIER).groupBy("kind", "entity").agg(F.min_by(row, "seq").alias("r")).select("kind", "entity", "r.*")
+    return others.unionByName(couriers, allowMissingColumns=True)
+
+
+def store_records(firsts: DataFrame, target: str, seconds: int) -> DataFrame:
+    """Write first records by round, and return them as stored."""
+    rounds = firsts.withColumn("round", _round_of("ingest_time", seconds)).where("round is not null")
+    rounds.write.mode("overwrite").partitionBy("round").parquet(target)
+    return firsts.sparkSession.read.schema(rounds.schema).parquet(target)
 
 
 @dataclass
@@ -137,7 +141,7 @@ class Rounds:
             return self.spark.read.schema(df.schema).parquet(f"{self.target}/{name}/round={r}")
 
         def of(kind: str, *columns: str | Column) -> DataFrame:
-            return rows.where((F.col("kind") == kind) & F.col("ready")).select(*columns)
+            return rows.where(F.col("kind") == kind).select(*columns)
 
         first = self.previous is None  # writes every table, so that a later run finds it
         if COURIER in kinds or first:
@@ -172,10 +176,10 @@ def shipments(outcomes: DataFrame) -> DataFrame:
 
 
 def kinds_by_round(records: DataFrame) -> dict[int, set[str]]:
-    """Which logs add to each round; at most one row for each log and round, so bounded by the time the logs span."""
+    """Which logs add first records to each round; at most one row for each log and round, so bounded by the time the logs span."""
     found: dict[int, set[str]] = {}
-    for r, kind, ready in records.select("round", "kind", "ready").distinct().collect():
-        found.setdefault(r, set()).update({kind} if ready else set())
+    for r, kind in records.select("round", "kind").distinct().collect():
+        found.setdefault(r, set()).add(kind)
     return found
 
 
@@ -189,15 +193,15 @@ def run_rounds(
     count for nothing.  A round sees all route and courier records that arrived before its end.
     """
     target = target or run_dir(spark, "dispatch_rounds")
-    rounds = first_records(tagged_logs(orders, couriers, routes, round_seconds)).withColumn("round", _round_of("ingest_time", round_seconds))
-    rounds.where("round is not null").write.mode("overwrite").partitionBy("round").parquet(f"{target}/records")
-    stored = spark.read.schema(rounds.schema).parquet(f"{target}/records")
-    kinds = kinds_by_round(stored)
-    if not kinds:
+    tagged = tagged_logs(orders, couriers, routes)
+    spanned = [r for r, in tagged.select(_round_of("ingest_time", round_seconds)).distinct().collect() if r is not None]
+    if not spanned:
         return spark.createDataFrame([], "round_end timestamp, " + OUTCOME)
+    stored = store_records(first_records(tagged), f"{target}/records", round_seconds)
+    kinds = kinds_by_round(stored)
     state = Rounds(spark, target, RoundSettings(round_seconds, max_load, hold_seconds))
-    for r in sorted(kinds):
-        state.run(r, stored.where(F.col("round") == r), kinds[r])
+    for r in sorted(spanned):
+        state.run(r, stored.where(F.col("round") == r), kinds.get(r, set()))
     return read_outcomes(spark, target, round_seconds)
 
 

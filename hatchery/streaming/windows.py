@@ -42,33 +42,31 @@ def start_windows(
     checkpoint: str,
     run: Callable[[list[int], Callable[[list[int]], DataFrame], int | None], None],
     trigger: dict | None = None,
-    mode: str = "append",
+    kept: str = "true",
 ) -> StreamingQuery:
     """Call ``run`` with windows that are complete.
 
     ``stream`` has a column kind, which names the row's log (one of ``logs``) or is
-    ``TICK``, ingest_time, and optionally latest_time, a later arrival that the row also
-    stands for.  Each log arrives in the order of ingest_time.  ``run`` gets the numbers of the
+    ``TICK``, and ingest_time.  Each log arrives in the order of ingest_time.  Rows that
+    do not meet the condition ``kept`` only show which windows their log has reached; each of
+    those has a row with nothing but its kind instead.  ``run`` gets the numbers of the
     windows (ingest_time in units of ``seconds``), a function that reads the rows of
     some of them, and the last window handed over before (None at first).  It may be
     called again with the same windows after a failure.
     """
     spark, width = stream.sparkSession, seconds * 1_000_000
-    latest = "latest_time" if "latest_time" in stream.columns else "ingest_time"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         seen, waiting, done = _progress(spark, root, batch_id - 1)
         batch = batch.withColumn("window", F.expr(f"unix_micros(ingest_time) div {width} - if(unix_micros(ingest_time) % {width} < 0, 1, 0)"))
-        batch = batch.persist()
-        try:
-            # One row for each log and window: bounded by the time that the batch spans.
-            found = batch.groupBy("kind", "window").agg(F.max(F.unix_micros(latest)).alias("seen")).collect()
-            rows = batch.where((F.col("kind") != TICK) & F.col("window").isNotNull())
-            if done is not None:
-                rows = rows.where(F.col("window") > done)
-            rows.write.mode("overwrite").partitionBy("window").parquet(f"{root}/held/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        # One row for each log and window: bounded by the time that the batch spans.
+        found = batch.groupBy("kind", "window").agg(F.max(F.unix_micros("ingest_time")).alias("seen")).collect()
+        rows = batch.where((F.col("kind") != TICK) & F.expr(kept))
+        if kept != "true":
+            reached = [(r["kind"], r["window"]) for r in found if r["kind"] != TICK]
+            rows = rows.unionByName(spark.createDataFrame(reached, "kind string, window bigint").coalesce(1), allowMissingColumns=True)
+        rows = rows.where("window is not null" if done is None else f"window > {done}")
+        rows.write.mode("overwrite").partitionBy("window").parquet(f"{root}/held/batch={batch_id}")
         for r in found:
             if r["seen"] is not None:
                 seen[r["kind"]] = max(r["seen"], seen.get(r["kind"], r["seen"]))
@@ -89,7 +87,7 @@ def start_windows(
         spark.createDataFrame(state, _PROGRESS).coalesce(1).write.mode("overwrite").parquet(f"{root}/progress/batch={batch_id}")
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema.fields)
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(step)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

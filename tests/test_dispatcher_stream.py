@@ -1,15 +1,18 @@
 """The live dispatcher ships what the batch replay ships, and writes each record to its log once."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from hatchery import schemas
 from hatchery.functions import is_blank
 from hatchery.plans import dispatch, rounds
 from hatchery.sources import codecs, logs, tables
-from hatchery.streaming import dispatcher
+from hatchery.streaming import clock, dispatcher
 from hatchery.streaming import queries as sq
+from hatchery.streaming.sources import stream_files
 from tests.test_streaming import rows, split_log
 
 FORTNIGHT = 14 * 86400
@@ -65,3 +68,29 @@ def test_round_records_survive_a_retry(spark, sf0001, scratch, monkeypatch):
     with pytest.raises(ZeroDivisionError):
         dispatch.dispatch_round_records(spark, sf0001, scratch, "r2")
     assert logs.read_committed(spark, scratch, codecs.ORDERS_TOPIC).count() == orders.count()
+
+
+def test_orders_need_no_streaming_state(spark, scratch):
+    """An order that is sent again after its round ships once, although the stream itself remembers no order."""
+    day = dt.datetime(2024, 1, 1)
+
+    def orders(part, rows):
+        full = [(seq, name, "L", at, "EggIsReady", None, None, at) for seq, name, at in rows]
+        spark.createDataFrame(full, schemas.ORDER_LOG).coalesce(1).write.parquet(f"{scratch}/orders/{part}")
+
+    def start():
+        logs_ = [stream_files(spark, f"{scratch}/{name}/*", schema) for name, schema in (
+            ("orders", schemas.ORDER_LOG), ("couriers", schemas.COURIER_LOG), ("routes", schemas.ROUTE_LOG))]
+        query = dispatcher.start_dispatcher(*logs_, clock.replayed_ticks(spark, f"{scratch}/ticks"), f"{scratch}/t", f"{scratch}/c", rounds.RoundSettings())
+        query.awaitTermination()
+        assert query.exception() is None and not any(p["stateOperators"] for p in query.recentProgress)
+
+    spark.createDataFrame([(1, "c1", None, day, day)], schemas.COURIER_LOG).write.parquet(f"{scratch}/couriers/0")
+    spark.createDataFrame([(1, "L", ["x"], day)], schemas.ROUTE_LOG).write.parquet(f"{scratch}/routes/0")
+    later = day + dt.timedelta(days=1)
+    for part, (rows, end) in enumerate([([(1, "a", day)], later), ([(2, "a", later), (3, "b", later)], later + dt.timedelta(days=1))]):
+        orders(part, rows)
+        clock.tick(spark, f"{scratch}/ticks", int(end.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000)
+        start()
+    shipped = rounds.shipments(rounds.read_outcomes(spark, f"{scratch}/t", 86400))
+    assert sorted((r.order_id, r.round_end) for r in shipped.collect()) == [("a", later), ("b", later + dt.timedelta(days=1))]
