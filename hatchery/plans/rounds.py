@@ -89,22 +89,24 @@ class RoundSettings:
 def _outcomes(waiting: DataFrame, routes: DataFrame, couriers: DataFrame, n: int, settings: RoundSettings) -> DataFrame:
     """What one round does with each waiting order.  couriers: n rows of courier and its position k, from 1."""
     cap = settings.max_load * settings.turns
+    age = ["seq", "order_id"]
     # Spark keeps a location's oldest orders in each task before the shuffle, however long its queue is.
-    by_age = Window.partitionBy("location").orderBy("seq")
-    admitted = waiting.join(routes, "location").withColumn("place", F.row_number().over(by_age)).where(F.col("place") <= cap)
-    paired = global_position(admitted, ["seq"], "k").where(F.col("k") <= n * settings.turns)
+    by_age = Window.partitionBy("location").orderBy(*age)
+    admitted = waiting.join(routes, "location").withColumn("place", F.row_number().over(by_age)).where(F.col("place") <= cap).drop("place")
+    paired = global_position(admitted, age, "k").where(F.col("k") <= n * settings.turns)
     paired = paired.withColumn("k", (F.col("k") - 1) % max(n, 1) + 1).join(couriers, "k")
-    paired = paired.select(F.col("order_id").alias("id"), F.col("location").alias("place"), "courier", "distance", F.lit(True).alias("paired"))
-    full = paired.groupBy("place").agg(F.count("*").alias("taken"))
+    shipped = paired.select("order_id", "location", "event_time", "seq", F.lit(SHIPPED_OUTCOME).alias("outcome"), "courier", "distance")
+    # A location ships its oldest orders, so the newest of those tells which ones still wait, without a look-up of each order.
+    full = paired.groupBy(F.col("location").alias("place")).agg(F.count("*").alias("taken"), F.max(F.struct(*age)).alias("newest"))
     known = routes.select("location", F.lit(True).alias("known")).join(full, F.col("location") == F.col("place"), "left").drop("place")
-    outcome = (
-        F.when(F.col("paired"), SHIPPED_OUTCOME)
-        .when(F.col("known").isNull(), NO_ROUTE)
+    reason = (
+        F.when(F.col("known").isNull(), NO_ROUTE)
         .when(F.coalesce("taken", F.lit(0)) >= cap, AT_CAPACITY)
         .otherwise(NO_COURIER)
     )
-    out = waiting.join(paired.drop("place"), F.col("order_id").eqNullSafe(F.col("id")), "left").join(known, "location", "left")
-    return out.select("order_id", "location", "event_time", "seq", outcome.alias("outcome"), "courier", "distance")
+    left = waiting.join(known, "location", "left").where(F.col("newest").isNull() | (F.struct(*age) > F.col("newest")))
+    nothing = [F.lit(None).cast("string").alias("courier"), F.lit(None).cast("int").alias("distance")]
+    return shipped.union(left.select("order_id", "location", "event_time", "seq", reason.alias("outcome"), *nothing))
 
 
 class Rounds:
