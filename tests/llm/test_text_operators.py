@@ -159,13 +159,14 @@ def test_thousands_of_copies_linked_only_through_their_original(spark):
 
 def test_dense_regions_are_compared_as_a_whole(spark, monkeypatch):
     """Pairs of like texts among many that are not alike enough, without any link to start from."""
-    monkeypatch.setattr(near_dedup, "TILE", 50)
+    monkeypatch.setattr(near_dedup, "CLASSES_PER_TASK", 50)
     rng = random.Random(9)
     sets = [sorted({*range(100), *rng.sample(range(1000, 9000), 40)}) for _ in range(150)]
     sets += [[*s[:-1], 9001] for s in sets[:30]]
-    rows = spark.createDataFrame([(i, i, 7, s) for i, s in enumerate(sets)], "node bigint, group bigint, region bigint, shingles array<int>")
-    regions = rows.drop("shingles")
-    links = near_dedup._links_of_the_rest(regions, near_dedup._dense(regions), rows.select("node", "shingles"), 0.85)
+    rows = spark.createDataFrame([(i, i, True, s) for i, s in enumerate(sets)], "node bigint, group bigint, outside boolean, shingles array<int>")
+    shingles = rows.select("node", "shingles")
+    pairs = near_dedup._pairs_by_rare_shingles(rows.drop("shingles"), shingles, 0.85)
+    links = near_dedup._compare(pairs, shingles, 0.85).where("linked").select("a", "b")
     assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 150) for i in range(30)}
 
 

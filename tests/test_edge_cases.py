@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hatchery import schemas
 from hatchery.operators import dispatch, patterns, reports
-from hatchery.plans import replay
+from hatchery.plans import rounds
 
 T0 = dt.datetime(2024, 1, 1)
 CODES = {"N": "New", "R": "EggIsReady", "S": "Shipped", "D": "Delivered", "X": "Lost"}
@@ -83,12 +83,17 @@ def test_no_route_then_route(spark, scratch):
     none_c = spark.createDataFrame([], schemas.COURIER_LOG)
     courier = spark.createDataFrame([(1, "c1", None, T0, T0)], schemas.COURIER_LOG)
     no_routes = spark.createDataFrame([], schemas.ROUTE_LOG)
-    replay.dispatch_step(spark, scratch, 0, None, mk([("a", 1, "L", T0, "EggIsReady")]), courier, no_routes, F.lit(T0))
-    pend = spark.read.parquet(f"{scratch}/pending/round=0").collect()
+    state = rounds.Rounds(spark, scratch, rounds.RoundSettings())
+
+    def dispatch_step(number, orders, couriers, routes):
+        records = rounds.first_records(rounds.tagged_logs(orders.withColumns({"ingest_time": F.lit(T0), "distance": F.lit(0)}), couriers, routes))
+        return state.run(number, records, {r.kind for r in records.collect()})
+
+    out = dispatch_step(0, mk([("a", 1, "L", T0, "EggIsReady")]), courier, no_routes)
+    pend = out.where(F.col("outcome") != rounds.SHIPPED_OUTCOME).collect()
     assert [r.order_id for r in pend] == ["a"]
     route = spark.createDataFrame([(5, "L", ["x"], T0)], schemas.ROUTE_LOG)
-    replay.dispatch_step(spark, scratch, 1, 0, mk([]), none_c, route, F.lit(T0))
-    shipped = spark.read.parquet(f"{scratch}/shipped/round=1").collect()
+    shipped = rounds.shipments(dispatch_step(1, mk([]), none_c, route)).collect()
     assert [(r.order_id, r.courier, r.distance) for r in shipped] == [("a", ["c1"], 1)]
 
 
