@@ -37,6 +37,7 @@ LEAST_TASKS = 4
 WEIGHT_BLOCKS = 64  # parts in which the sets are averaged
 ROUNDS = 2
 STEP = 0.15
+LARGEST_LOGIT = 80  # up to which 32-bit floats hold the sum of exponentials
 
 _END = np.uint64(1) << np.uint64(63)  # the word that ends each text
 
@@ -187,35 +188,46 @@ class Weights:
     def member_rows(features: list[np.ndarray], classes: np.ndarray) -> list[np.ndarray]:
         return [(mix((f * CLASSES + classes).astype(np.uint64)) % np.uint64(MEMBER_FEATURES)).astype(np.int64) for f in features]
 
-    def logits(self, level: int, rows: list[np.ndarray]) -> np.ndarray:
-        """The sums of each token's weights, less the largest of them."""
-        out = self.levels[level].take(rows[0], axis=0)
+    def room(self, size: int) -> list[np.ndarray]:
+        """Two arrays for each level that hold a value for each of `size` tokens and weight columns.
+
+        They are used again for all tokens of a block: fresh memory costs more than the sums in it.
+        """
+        return [np.empty((2, size, w.shape[1]), np.float32) for w in self.levels]
+
+    def logits(self, level: int, rows: list[np.ndarray], room: list[np.ndarray]) -> np.ndarray:
+        """The sums of each token's weights, in the first array of the level's room."""
+        out, more = room[level][:, : len(rows[0])]
+        self.levels[level].take(rows[0], axis=0, out=out, mode="clip")
         for r in rows[1:]:
-            out += self.levels[level].take(r, axis=0)
-        out -= np.ascontiguousarray(out.T).max(axis=0)[:, None]  # numpy is slow at the maxima of short rows
+            out += self.levels[level].take(r, axis=0, out=more, mode="clip")
+        if max(out.max(), -out.min()) > LARGEST_LOGIT:
+            out -= out.max(axis=1, keepdims=True)
         return out
 
-    def log_chosen(self, level: int, rows: list[np.ndarray], target: np.ndarray) -> np.ndarray:
-        logits = self.logits(level, rows)
-        return logits[np.arange(len(target)), target] - np.log(np.einsum("ij->i", np.exp(logits)))
+    def log_chosen(self, level: int, rows: list[np.ndarray], target: np.ndarray, room: list[np.ndarray]) -> np.ndarray:
+        logits = self.logits(level, rows, room)
+        chosen = logits[np.arange(len(target)), target]
+        return chosen - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))
 
     def log_probabilities(self, outcomes: np.ndarray, offsets: np.ndarray, end: int, size: int = 8192) -> np.ndarray:
         """The natural logarithm of each outcome's probability, given the words before it."""
-        features, out = self.features(outcomes, offsets, end), np.zeros(len(outcomes))
+        features, out, room = self.features(outcomes, offsets, end), np.zeros(len(outcomes)), self.room(size)
         for i in range(0, len(outcomes), size):
             some = slice(i, i + size)
             rows, (first, second) = [f[some] for f in features], np.divmod(outcomes[some], MEMBERS)
-            out[some] = self.log_chosen(0, rows, first) + self.log_chosen(1, self.member_rows(rows, first), second)
+            out[some] = self.log_chosen(0, rows, first, room) + self.log_chosen(1, self.member_rows(rows, first), second, room)
         return out
 
     def learn(self, outcomes: np.ndarray, offsets: np.ndarray, end: int, size: int = 8192) -> None:
         """One gradient step for each so many tokens."""
-        features = self.features(outcomes, offsets, end)
+        features, room = self.features(outcomes, offsets, end), self.room(size)
         for i in range(0, len(outcomes), size):
             some = slice(i, i + size)
             rows, (first, second) = [f[some] for f in features], np.divmod(outcomes[some], MEMBERS)
             for level, at, target in ((0, rows, first), (1, self.member_rows(rows, first), second)):
-                error = np.exp(self.logits(level, at))
+                error = self.logits(level, at, room)
+                np.exp(error, out=error)
                 error /= np.einsum("ij->i", error)[:, None]
                 error[np.arange(len(target)), target] -= 1
                 for r in at:
@@ -223,7 +235,11 @@ class Weights:
                     ordered = r[order]
                     start = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
                     known = ordered[start]
-                    gradient = error.sum(axis=0, keepdims=True) if len(known) == 1 else np.add.reduceat(error.take(order, axis=0), start)
+                    if len(known) == 1:
+                        gradient = error.sum(axis=0, keepdims=True)
+                    else:  # two columns are added at once, as the parts of a complex number
+                        by_row = error.take(order, axis=0, out=room[level][1, : len(order)], mode="clip")
+                        gradient = np.add.reduceat(by_row.view(np.complex64), start).view(np.float32)
                     squares = self.squares[level][known] + np.einsum("ij,ij->i", gradient, gradient)[:, None] / gradient.shape[1]
                     self.squares[level][known] = squares
                     gradient *= STEP / np.sqrt(squares)
