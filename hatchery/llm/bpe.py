@@ -27,6 +27,7 @@ from hatchery.llm.pieces import PieceCache, pieces
 from hatchery.llm.textblocks import SortedHashes, Texts, column_function, mix, ragged
 
 LONG_WORD = 128  # bytes from which on a heap finds the next pair
+MERGED_BYTES = 1 << 17  # of words, with their padding, that are worked through at once; each takes about 100 bytes of memory
 _NO_RANK = np.int32(2**31 - 1)
 
 
@@ -68,8 +69,9 @@ class WordBpe:
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for low, high in ((1, 4), (5, 8), (9, 12), (13, 20), (21, 40), (41, LONG_WORD)):
             some = np.flatnonzero((sizes >= low) & (sizes <= high))
-            for i in range(0, len(some), 50_000):
-                group = some[i : i + 50_000]
+            step = MERGED_BYTES // high
+            for i in range(0, len(some), step):
+                group = some[i : i + step]
                 done.append((group, *self._merge([words[k] for k in group.tolist()], sizes[group], high)))
         for k in np.flatnonzero(sizes > LONG_WORD).tolist():
             ids = self._merge_long(words[k])

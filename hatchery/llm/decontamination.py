@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from hatchery.llm.textblocks import (
     ALPHANUMERIC,
+    SMALL_BLOCK_BYTES,
     SortedHashes,
     Texts,
     Words,
@@ -137,7 +138,7 @@ def _count_shingles(docs: DataFrame, text: str, wanted: dict[int, np.ndarray]) -
         keys = {k: SortedHashes(v) for k, v in sent.value.items()}
         totals = {k: np.zeros(len(v), np.int64) for k, v in sent.value.items()}
         for batch in batches:
-            for block in blocks(batch, batch.schema.names[0]):
+            for block in blocks(batch, batch.schema.names[0], SMALL_BLOCK_BYTES):
                 words = Words(Texts.of(block.column(0)).lower(), ALPHANUMERIC)
                 hashes = words.hashes()
                 for k, index in keys.items():
@@ -198,7 +199,7 @@ def mark_passages(
 
 
 def _marker(sent: Broadcast):
-    return column_function(lambda texts: _hits(sent.value, texts), HITS)
+    return column_function(lambda texts: _hits(sent.value, texts), HITS, SMALL_BLOCK_BYTES)
 
 
 def _nothing(texts: Texts) -> pa.StructArray:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hatchery.llm.components import LINKS_PER_TASK, connected_components
-from hatchery.llm.textblocks import NON_SPACE, Texts, Words, blocks, mix, run_hashes, sums
+from hatchery.llm.textblocks import NON_SPACE, SMALL_BLOCK_BYTES, Texts, Words, blocks, mix, run_hashes, sums
 from hatchery.session import default_partitions, materialize
 
 SHINGLE = 5
@@ -98,7 +98,7 @@ def _sign(docs: DataFrame, shingle: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", SMALL_BLOCK_BYTES):
                 hashes, offsets = _shingle_sets(Texts.of(block.column(1)), shingle)
                 values, sizes = _signatures(hashes, offsets), np.diff(offsets)
                 node = mix(sums(mix(hashes), offsets) ^ sizes.astype(np.uint64)).view(np.int64)
@@ -188,7 +188,7 @@ def _sets(docs: DataFrame, classes: DataFrame, n: int, shingle: int) -> DataFram
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", SMALL_BLOCK_BYTES):
                 hashes, offsets = _shingle_sets(Texts.of(block.column(1)), shingle)
                 own = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 node = mix(sums(mix(hashes), offsets) ^ np.diff(offsets).astype(np.uint64)).view(np.int64)

@@ -46,7 +46,7 @@ def pieces(texts: Texts, with_space: bool) -> Words:
 class PieceCache:
     """Ids of the pieces met so far.  Beyond `limit` pieces it starts anew with those in hand."""
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 300_000):
         """encode: gives the ids of all pieces in a row, and their number for each piece."""
         self.encode, self.limit = encode, limit
         self._clear()

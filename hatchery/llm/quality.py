@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hatchery.llm.textblocks import (
     NON_SPACE,
+    SMALL_BLOCK_BYTES,
     Texts,
     Words,
     byte_set,
@@ -132,7 +133,7 @@ def quality(text: Column | str, bands: Sequence[Band] = BANDS, chunk_band: Band
 
     A null or empty text has no words, fails the base rules and is not kept.
     """
-    return column_function(lambda texts: measure(texts, bands, chunk_band), MEASURES)(text)
+    return column_function(lambda texts: measure(texts, bands, chunk_band), MEASURES, SMALL_BLOCK_BYTES)(text)
 
 
 def keep_good(docs: DataFrame, text: str = "text", bands: Sequence[Band] = BANDS) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20  # text bytes worked on at once; one longer text makes a block of its own
+SMALL_BLOCK_BYTES = 1 << 18  # for work that gains nothing from larger blocks: its arrays fit the processor's cache
 
 _BYTE = np.arange(256)
 
@@ -230,12 +231,12 @@ def per_block(
     return run
 
 
-def column_function(function: Callable[[Texts], pa.Array], returns: str) -> Callable[[Column | str], Column]:
+def column_function(function: Callable[[Texts], pa.Array], returns: str, limit: int = BLOCK_BYTES) -> Callable[[Column | str], Column]:
     """A column expression that applies `function` to blocks of bounded size of a text column."""
 
     def run(column: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([column], names=["text"])
-        parts = [function(Texts.of(block.column(0))) for block in blocks(batch, "text")]
+        parts = [function(Texts.of(block.column(0))) for block in blocks(batch, "text", limit)]
         return pa.concat_arrays(parts) if parts else function(Texts.of(column))
 
     run.__annotations__ = {"column": pa.Array, "return": pa.Array}
